@@ -86,8 +86,13 @@ def merge_partials(partials: DataFrame, keys: Sequence[str] = ("date", "latitude
     )
 
 
-def finalize_features(merged: DataFrame, keys: Sequence[str] = ("date", "latitude", "longitude")) -> DataFrame:
-    """Divide sums by counts, round means to one decimal (ties to even) and fix the column order."""
+def finalize_features(
+    merged: DataFrame, keys: Sequence[str] = ("date", "latitude", "longitude"), extra: Sequence[str] = ()
+) -> DataFrame:
+    """Divide sums by counts, round means to one decimal (ties to even) and fix the column order.
+
+    ``extra`` columns of the merged partials are passed through at the end.
+    """
 
     def mean(s: str, n: str):
         return round_half_even(F.try_divide(F.col(s), F.col(n).cast("double")))
@@ -99,6 +104,7 @@ def finalize_features(merged: DataFrame, keys: Sequence[str] = ("date", "latitud
         F.col("rel_humid_min"),
         mean("wind_speed_sum", "wind_speed_count").alias("wind_speed_avg"),
         mean("vapour_press_sum", "vapour_press_count").alias("vapour_press"),
+        *extra,
     )
 
 
