@@ -87,15 +87,20 @@ def merge_partials(partials: DataFrame, keys: Sequence[str] = ("date", "latitude
 
 
 def finalize_features(
-    merged: DataFrame, keys: Sequence[str] = ("date", "latitude", "longitude"), extra: Sequence[str] = ()
+    merged: DataFrame,
+    keys: Sequence[str] = ("date", "latitude", "longitude"),
+    extra: Sequence[str] = (),
+    rounded: bool = True,
 ) -> DataFrame:
     """Divide sums by counts, round means to one decimal (ties to even) and fix the column order.
 
-    ``extra`` columns of the merged partials are passed through at the end.
+    ``extra`` columns of the merged partials are passed through at the end;
+    ``rounded=False`` keeps the exact means (for change detection).
     """
 
     def mean(s: str, n: str):
-        return round_half_even(F.try_divide(F.col(s), F.col(n).cast("double")))
+        m = F.try_divide(F.col(s), F.col(n).cast("double"))
+        return round_half_even(m) if rounded else m
 
     return merged.select(
         *keys,
@@ -108,10 +113,10 @@ def finalize_features(
     )
 
 
-def daily_features(current_hourly: DataFrame) -> DataFrame:
+def daily_features(current_hourly: DataFrame, rounded: bool = True) -> DataFrame:
     """Daily features per (date, latitude, longitude) from current hourly rows.
 
     One aggregation (partial on the map side, final after one shuffle on the
     point-day key) replaces the slice-by-slice partials of a hand-driven loop.
     """
-    return finalize_features(partial_daily_agg(complete_samples(current_hourly)))
+    return finalize_features(partial_daily_agg(complete_samples(current_hourly)), rounded=rounded)

@@ -41,7 +41,9 @@ def in_window(df: DataFrame, start: str | Column | None, end: str | Column | Non
     return df
 
 
-def daily_output(daily_obs: DataFrame, hourly_obs: DataFrame, as_of: str | Column | None = None) -> DataFrame:
+def daily_output(
+    daily_obs: DataFrame, hourly_obs: DataFrame, as_of: str | Column | None = None, rounded: bool = True
+) -> DataFrame:
     """The ``daily`` output for every run date present in the inputs.
 
     Filters on the region and the knowledge instant reach both Parquet scans.
@@ -55,7 +57,7 @@ def daily_output(daily_obs: DataFrame, hourly_obs: DataFrame, as_of: str | Colum
         .select("timestamp", "latitude", "longitude", *DAILY_PARAMS)
     )
     hourly = current_rows(hourly_obs.where(in_region()), as_of)
-    feats = daily_features(hourly)
+    feats = daily_features(hourly, rounded=rounded)
     joined = enrich_daily(daily, feats).where(all_present(FEATURE_COLUMNS))
     return joined.withColumn("run_date", utc_date("timestamp")).select(*DAILY_OUTPUT_COLUMNS)
 
