@@ -36,6 +36,8 @@ def _norm(v):
         return ("nan",)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.replace(tzinfo=None)
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     if isinstance(v, tuple):
