@@ -30,7 +30,12 @@ def between_bounds(ts: Column, start: Column, end: Column, bounds: str = "half_o
 
 
 def scan_time_range(
-    spark: SparkSession, root: str, name: str, start: str, end: str, bounds: str = "half_open"
+    spark: SparkSession,
+    root: str,
+    name: str = "synop",
+    start: str = "2024-05-20 06:00:00",
+    end: str = "2024-05-21 06:00:00",
+    bounds: str = "half_open",
 ) -> DataFrame:
     """Current rows of a product between two instants given to the second, NaN as NULL."""
     p = product(name)
@@ -43,7 +48,12 @@ def scan_time_range(
 
 
 def scan_date_range(
-    spark: SparkSession, root: str, name: str, start_date: str, end_date: str, bounds: str = "half_open"
+    spark: SparkSession,
+    root: str,
+    name: str = "hourly",
+    start_date: str = "2024-05-10",
+    end_date: str = "2024-05-12",
+    bounds: str = "half_open",
 ) -> DataFrame:
     """Current rows of a product from midnight of start_date to midnight of end_date."""
     return scan_time_range(spark, root, name, f"{start_date} 00:00:00", f"{end_date} 00:00:00", bounds)
@@ -94,7 +104,11 @@ def assign_slices(
 
 
 def scan_time_slices(
-    spark: SparkSession, root: str, start: str, end: str, bounds: str = "half_open"
+    spark: SparkSession,
+    root: str,
+    start: str = "2024-05-12 00:00:00",
+    end: str = "2024-05-13 00:00:00",
+    bounds: str = "half_open",
 ) -> DataFrame:
     """Current hourly rows assigned to one-hour slices of [start, end]."""
     s = F.lit(start).cast("timestamp_ntz")
