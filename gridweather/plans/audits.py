@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridweather.catalog import PRODUCTS, Product
+from gridweather.functions.time import micros_between
 from gridweather.functions.values import missing, nan_to_null, present
 from gridweather.functions.weather import in_region, utc_date
 from gridweather.operators.current import current_rows
@@ -81,7 +82,7 @@ def missing_hourly_point_days(spark: SparkSession, root: str) -> DataFrame:
 def late_landings(spark: SparkSession, root: str, lag: str = "42 hours 15 minutes") -> DataFrame:
     """Rows landed later than ``lag`` after the end of their UTC day, per table and day."""
     day_end = F.date_add(utc_date("timestamp"), 1).cast("timestamp_ntz")
-    late_us = F.timestamp_diff("MICROSECOND", day_end, F.col("landed_at"))
+    late_us = micros_between(day_end, F.col("landed_at"))
     is_late = F.col("landed_at") > day_end + F.expr(f"INTERVAL {lag}")
 
     def build(df: DataFrame, p: Product) -> DataFrame:

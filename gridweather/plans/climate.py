@@ -16,6 +16,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gridweather.catalog import PRODUCTS, Product, obs_schema, products_from_catalog
+from gridweather.functions.time import MICROS_PER_HOUR, micros_between, seconds_between
 from gridweather.functions.values import nan_to_null, present
 from gridweather.functions.weather import in_region, utc_date
 from gridweather.operators.current import current_rows, landed_by, latest_by_key
@@ -115,9 +116,7 @@ def approx_landing_lag_quantiles(spark: SparkSession, root: str, accuracy: int =
     """Approximate landing-delay distribution per table and run (seconds after the run day ends)."""
 
     def build(df: DataFrame, p: Product) -> DataFrame:
-        lag = F.timestamp_diff("MICROSECOND", F.date_add("run_date", 1).cast("timestamp_ntz"), F.col("landed_at")) / F.lit(
-            1e6
-        )
+        lag = seconds_between(F.date_add("run_date", 1), F.col("landed_at"))
         g = df.select(F.lit(p.table).alias("table_name"), "run_date", lag.alias("lag"))
         q = F.percentile_approx("lag", [0.5, 0.9, 0.99], accuracy)
         return g.groupBy("table_name", "run_date").agg(
@@ -180,19 +179,19 @@ def hourly_gap_interpolation(spark: SparkSession, root: str, max_gap_hours: int
         F.lead("timestamp").over(w).alias("h1"),
         F.lead("Temperature").over(w).alias("t1"),
     )
-    span_s = F.timestamp_diff("SECOND", F.col("h0"), F.col("h1"))
-    gaps = pairs.where((span_s > 3600) & (span_s <= max_gap_hours * 3600))
+    span_us = micros_between("h0", "h1")
+    gaps = pairs.where((span_us > MICROS_PER_HOUR) & (span_us <= max_gap_hours * MICROS_PER_HOUR))
     hours = F.filter(
         F.sequence(F.col("h0") + F.expr("INTERVAL 1 HOUR"), F.col("h1"), F.expr("INTERVAL 1 HOUR")),
         lambda h: h < F.col("h1"),
     )
     ex = gaps.select(*POINT, "h0", "t0", "h1", "t1", F.explode(hours).alias("timestamp"))
-    frac = F.timestamp_diff("SECOND", F.col("h0"), F.col("timestamp")) / F.timestamp_diff("SECOND", F.col("h0"), F.col("h1"))
+    frac = micros_between("h0", "timestamp") / micros_between("h0", "h1")
     return ex.select(
         *POINT,
         "timestamp",
         (F.col("t0") + (F.col("t1") - F.col("t0")) * frac).alias("filled"),
-        (F.timestamp_diff("HOUR", F.col("h0"), F.col("h1")) - 1).cast("int").alias("gap_hours"),
+        (F.floor(micros_between("h0", "h1") / F.lit(MICROS_PER_HOUR)) - 1).cast("int").alias("gap_hours"),
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridweather.catalog import PRODUCTS
+from gridweather.functions.time import micros_between
 from gridweather.functions.values import missing, nan_to_null
 from gridweather.functions.weather import round_half_even, utc_date, vapour_pressure
 from gridweather.operators.current import current_rows, latest_by_key, nan_as_null
@@ -82,7 +83,7 @@ def closed_slice_features(current_hourly: DataFrame, run_dates: DataFrame) -> Da
         F.explode(F.when(is_midnight, F.array(day, F.date_sub(day, 1))).otherwise(F.array(day))),
     )
     cands = cands.join(run_dates.select("run_date").distinct(), "run_date", "left_semi")
-    secs = F.expr("timestampdiff(MICROSECOND, CAST(run_date AS TIMESTAMP_NTZ), timestamp)")
+    secs = micros_between(F.col("run_date"), F.col("timestamp"))
     whole_hour = secs % F.lit(3_600_000_000) == 0
     inner = (secs > 0) & (secs < F.lit(24 * 3_600_000_000))
     w = F.when(whole_hour & inner, F.lit(2)).otherwise(F.lit(1))

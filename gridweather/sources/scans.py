@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridweather.catalog import product
+from gridweather.functions.time import micros_between
 from gridweather.operators.current import current_rows, nan_as_null
 from gridweather.sources.tables import read_product
 
@@ -82,11 +83,9 @@ def assign_slices(
     step_us = step_minutes * 60_000_000
     in_range = between_bounds(F.col("timestamp"), s, e, "closed")
     r = rows.where(in_range)
-    off = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '{start}', timestamp)")
+    off = micros_between(s, F.col("timestamp"))
     idx = F.floor(off / F.lit(step_us)).cast("long")
-    n_slices = F.expr(
-        f"CAST(ceil(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '{start}', TIMESTAMP_NTZ '{end}') / {step_us}) AS BIGINT)"
-    )
+    n_slices = F.ceil(micros_between(s, e) / F.lit(step_us)).cast("long")
     on_edge = (off % F.lit(step_us) == 0) & (idx > 0)
     if bounds == "closed":
         ids = F.when(on_edge, F.array(idx - 1, idx)).otherwise(F.array(idx))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from gridweather.functions.time import MICROS_PER_HOUR, epoch_micros
 from gridweather.streaming.common import epoch_path, read_epochs, write_epoch
 
 STATE_SCHEMA = T.StructType([T.StructField("max_ts", T.TimestampNTZType())])
@@ -28,7 +29,7 @@ REPORT_COLUMNS = ("obs_id", "timestamp", "latitude", "longitude", "run_date", "l
 def too_late(batch: DataFrame, carried_max, delay: str = "72 hours") -> DataFrame:
     """Rows of a landing-ordered batch that fall behind the watermark, with that watermark."""
     rows = batch.select("obs_id", "timestamp", "latitude", "longitude", "run_date", "landed_at").dropDuplicates()
-    bucket = F.date_trunc("HOUR", F.col("landed_at").cast("timestamp"))
+    bucket = F.floor(epoch_micros("landed_at") / F.lit(MICROS_PER_HOUR))
     b = rows.withColumn("_bucket", bucket)
     per_bucket = b.groupBy("_bucket").agg(F.max("timestamp").alias("_bmax"))
     prior = per_bucket.select(

@@ -25,7 +25,8 @@ from gridweather.functions.values import all_present
 from gridweather.functions.weather import utc_date, vapour_pressure
 from gridweather.operators.current import latest_by_key
 from gridweather.operators.rollup import HOURLY_PARAMS
-from gridweather.streaming.common import epoch_micros, read_epochs, write_epoch
+from gridweather.functions.time import epoch_micros
+from gridweather.streaming.common import read_epochs, write_epoch
 
 FEATURES_SCHEMA = T.StructType(
     [

@@ -57,3 +57,12 @@ def duck_odd(odd_root):
     from tests.helpers import duck_for
 
     return duck_for(odd_root)
+
+
+@pytest.fixture()
+def other_zone(spark):
+    """Run a test with a session time zone that has daylight saving changes."""
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    yield
+    spark.conf.set("spark.sql.session.timeZone", old)
