@@ -51,6 +51,24 @@ def test_connected_areas_follow_chains(spark):
     assert got == _components_brute(pts, 0.02, 0.03)
 
 
+def test_connected_areas_on_random_dense_points(spark):
+    import datetime as dt
+    import random
+
+    rnd = random.Random(7)
+    d = dt.date(2024, 5, 6)
+    # random points packed densely enough to form chains, clusters and loners
+    pts = sorted({(d, round(60 + rnd.random() * 0.3, 4), round(25 + rnd.random() * 0.45, 4)) for _ in range(300)})
+    df = spark.createDataFrame(pts, "date date, latitude double, longitude double")
+    got = {
+        (r.date, r.latitude, r.longitude): (r.label.latitude, r.label.longitude)
+        for r in connected_areas(df, ["date"], 0.02, 0.03).collect()
+    }
+    want = _components_brute(pts, 0.02, 0.03)
+    assert got == want
+    assert len(set(want.values())) > 5
+
+
 def test_idw_regrid_matches_brute_force(spark):
     import datetime as dt
 
@@ -89,3 +107,14 @@ def test_snow_products_run_on_landed_tables(spark, root):
     assert areas.where(F.col("area_points") < 1).count() == 0
     et = derived.effective_temperature_sum_recompute(spark, root)
     assert et.where(F.col("degree_days") < 0).count() == 0
+
+
+def test_snow_cover_regions_match_reference_sql(spark, root, duck):
+    from tests.helpers import assert_same_rows, reference_sql
+
+    assert_same_rows(
+        derived.snow_cover_regions(spark, root),
+        duck,
+        reference_sql("gridweather.plans", "snow_cover_regions"),
+        ["date", "latitude", "longitude"],
+    )
