@@ -255,25 +255,26 @@ def synop_daily_summary(spark: SparkSession, root: str) -> DataFrame:
 def rolling_7day_daily_weather(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     """Trailing seven-day mean temperature and precipitation total per point and date.
 
-    Rows are first reduced to one per point-day (partial sums), then a range
-    window over the day number adds the previous six days; absent days simply
-    do not count.
+    Rows are reduced to one partial per point-day, each partial is sent to
+    the ``days`` dates whose window contains it, and the windows are summed
+    with an ordinary (map-side combined) aggregation; a semi-join keeps only
+    dates that have a row. No per-point sort, so a long or dense series
+    never has to fit one task.
     """
     cur = current_rows(read_product(spark, root, "daily"))
     t, p = _clean("DailyMeanTemperature"), _clean("Precipitation24h")
-    per_day = cur.groupBy(utc_date("timestamp").alias("date"), *POINT).agg(
+    per_day = cur.groupBy(utc_date("timestamp").alias("day"), *POINT).agg(
         F.sum(t).alias("ts"), F.count(t).alias("tn"), F.sum(p).alias("ps"), F.count(p).alias("pn")
     )
-    day_no = F.datediff("date", F.lit("1970-01-01").cast("date"))
-    w = Window.partitionBy(*POINT).orderBy(day_no).rangeBetween(-(days - 1), 0)
-    s = per_day.select(
-        "date",
-        *POINT,
-        F.sum("ts").over(w).alias("ts7"),
-        F.sum("tn").over(w).alias("n_temp_days"),
-        F.sum("ps").over(w).alias("ps7"),
-        F.sum("pn").over(w).alias("n_precip_days"),
+    spread = per_day.withColumn("date", F.explode(F.sequence(F.col("day"), F.date_add("day", days - 1))))
+    windows = spread.groupBy("date", *POINT).agg(
+        F.sum("ts").alias("ts7"),
+        F.sum("tn").alias("n_temp_days"),
+        F.sum("ps").alias("ps7"),
+        F.sum("pn").alias("n_precip_days"),
     )
+    present_days = per_day.select(F.col("day").alias("date"), *POINT)
+    s = windows.join(present_days, ["date", *POINT], "left_semi")
     return s.select(
         "date",
         *POINT,

@@ -6,9 +6,9 @@ time is below that watermark. The running maximum is carried between
 micro-batches in a one-row state table per epoch, so the report does not
 depend on batching and survives restarts.
 
-Within a batch, rows are bucketed by landing hour: the running maximum of
-earlier buckets is a window over the few bucket maxima, and only rows of the
-same landing hour are ordered together.
+Within a batch, rows are bucketed by landing second: the running maximum
+of earlier buckets is a window over the bucket maxima (one row per second of
+landing), and only rows landed within the same second are ordered together.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from gridweather.functions.time import MICROS_PER_HOUR, epoch_micros
+from gridweather.functions.time import MICROS_PER_SECOND, epoch_micros
 from gridweather.streaming.common import epoch_path, read_epochs, write_epoch
 
 STATE_SCHEMA = T.StructType([T.StructField("max_ts", T.TimestampNTZType())])
@@ -29,7 +29,7 @@ REPORT_COLUMNS = ("obs_id", "timestamp", "latitude", "longitude", "run_date", "l
 def too_late(batch: DataFrame, carried_max, delay: str = "72 hours") -> DataFrame:
     """Rows of a landing-ordered batch that fall behind the watermark, with that watermark."""
     rows = batch.select("obs_id", "timestamp", "latitude", "longitude", "run_date", "landed_at").dropDuplicates()
-    bucket = F.floor(epoch_micros("landed_at") / F.lit(MICROS_PER_HOUR))
+    bucket = F.floor(epoch_micros("landed_at") / F.lit(MICROS_PER_SECOND))
     b = rows.withColumn("_bucket", bucket)
     per_bucket = b.groupBy("_bucket").agg(F.max("timestamp").alias("_bmax"))
     prior = per_bucket.select(
