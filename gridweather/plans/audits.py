@@ -131,7 +131,7 @@ def revised_values(spark: SparkSession, root: str) -> DataFrame:
         F.col("new_Temperature").alias("new_temperature"),
         "old_landed_at",
         "new_landed_at",
-    ).dropDuplicates(["old_obs_id"])
+    ).distinct()
 
 
 def duplicate_landings_report(spark: SparkSession, root: str) -> DataFrame:

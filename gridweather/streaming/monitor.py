@@ -96,4 +96,4 @@ def late_rows(spark: SparkSession, report: str) -> DataFrame:
             T.StructField("watermark", T.TimestampNTZType()),
         ]
     )
-    return read_epochs(spark, report, schema).drop("epoch").dropDuplicates(["obs_id"])
+    return read_epochs(spark, report, schema).drop("epoch").distinct()
