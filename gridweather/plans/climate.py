@@ -2,9 +2,9 @@
 
 Monthly and regional summaries, rolling windows, per-point series, gap
 filling, extremes, diurnal profiles and approximate statistics for
-dashboards. Per-point series operations (lag, lead, range windows) partition
-by the exact point; a point's series is bounded by the fixed time span, and
-rows grow with the number of points.
+dashboards. Per-point neighbours (next present value) run per point and day
+or month and only carry one row per bucket across buckets, so a point with a
+large share of all rows is still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from gridweather.functions.time import MICROS_PER_HOUR, micros_between, seconds_
 from gridweather.functions.values import nan_to_null, present
 from gridweather.functions.weather import in_region, utc_date
 from gridweather.operators.current import current_rows, landed_by, latest_by_key
+from gridweather.operators.series import next_in_series
 from gridweather.sources.tables import read_catalog, read_obs, read_product, table_path
 
 POINT = ["latitude", "longitude"]
@@ -138,23 +139,30 @@ def approx_landing_lag_quantiles(spark: SparkSession, root: str, accuracy: int =
 def tempsum_monotonic_check(spark: SparkSession, root: str) -> DataFrame:
     """Points whose effective temperature sum falls from one present value to the next."""
     cur = current_rows(read_product(spark, root, "kasvukausi")).where(present("EffectiveTemperatureSum"))
-    w = Window.partitionBy(*POINT).orderBy("timestamp")
-    s = cur.select(
-        *POINT,
-        F.lag("timestamp").over(w).alias("prev_timestamp"),
-        F.lag("EffectiveTemperatureSum").over(w).alias("prev_value"),
+    s = next_in_series(
+        cur.select(*POINT, "timestamp", F.col("EffectiveTemperatureSum").alias("value")),
+        POINT,
         "timestamp",
-        F.col("EffectiveTemperatureSum").alias("value"),
+        F.trunc(utc_date("timestamp"), "month"),
+        ["value"],
+    )
+    pairs = s.select(
+        *POINT,
+        F.col("timestamp").alias("prev_timestamp"),
+        F.col("value").alias("prev_value"),
+        F.col("next_timestamp").alias("timestamp"),
+        F.col("next_value").alias("value"),
     )
-    return s.where(F.col("prev_value") > F.col("value")).withColumn("drop", F.col("prev_value") - F.col("value"))
+    return pairs.where(F.col("prev_value") > F.col("value")).withColumn("drop", F.col("prev_value") - F.col("value"))
 
 
 def daily_gap_fill(spark: SparkSession, root: str) -> DataFrame:
     """Straight-line fill of days missing between a point's present daily mean temperatures."""
     cur = current_rows(read_product(spark, root, "daily")).where(present("DailyMeanTemperature"))
     days = cur.groupBy(*POINT, utc_date("timestamp").alias("d0")).agg(F.avg("DailyMeanTemperature").alias("v0"))
-    w = Window.partitionBy(*POINT).orderBy("d0")
-    pairs = days.select(*POINT, "d0", "v0", F.lead("d0").over(w).alias("d1"), F.lead("v0").over(w).alias("v1"))
+    pairs = next_in_series(days, POINT, "d0", F.trunc("d0", "month"), ["v0"]).select(
+        *POINT, "d0", "v0", F.col("next_d0").alias("d1"), F.col("next_v0").alias("v1")
+    )
     gaps = pairs.where(F.datediff("d1", "d0") > 1)
     filled = gaps.select(
         *POINT, "d0", "v0", "d1", "v1", F.explode(F.sequence(F.date_add("d0", 1), F.date_sub("d1", 1))).alias("date")
@@ -171,13 +179,15 @@ def daily_gap_fill(spark: SparkSession, root: str) -> DataFrame:
 def hourly_gap_interpolation(spark: SparkSession, root: str, max_gap_hours: int = 3) -> DataFrame:
     """Straight-line fill of isolated missing hours of temperature (gaps up to ``max_gap_hours``)."""
     cur = current_rows(read_product(spark, root, "hourly")).where(present("Temperature"))
-    w = Window.partitionBy(*POINT).orderBy("timestamp")
-    pairs = cur.select(
+    series = next_in_series(
+        cur.select(*POINT, "timestamp", "Temperature"), POINT, "timestamp", utc_date("timestamp"), ["Temperature"]
+    )
+    pairs = series.select(
         *POINT,
         F.col("timestamp").alias("h0"),
         F.col("Temperature").alias("t0"),
-        F.lead("timestamp").over(w).alias("h1"),
-        F.lead("Temperature").over(w).alias("t1"),
+        F.col("next_timestamp").alias("h1"),
+        F.col("next_Temperature").alias("t1"),
     )
     span_us = micros_between("h0", "h1")
     gaps = pairs.where((span_us > MICROS_PER_HOUR) & (span_us <= max_gap_hours * MICROS_PER_HOUR))

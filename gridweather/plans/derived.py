@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridweather.catalog import REGION_BOX
@@ -19,6 +19,7 @@ from gridweather.functions.values import nan_to_null, present
 from gridweather.functions.weather import in_region, utc_date
 from gridweather.operators.current import current_rows
 from gridweather.operators.rollup import complete_samples
+from gridweather.operators.series import running_sum
 from gridweather.operators.spatial import connected_areas
 from gridweather.session import scratch_dir
 from gridweather.sources.tables import read_product
@@ -77,14 +78,14 @@ def effective_temperature_sum_recompute(spark: SparkSession, root: str, base_c:
     d = daily.groupBy("date", *POINT).agg(F.avg("t").alias("t"))
     s = ts.groupBy("date", *POINT).agg(F.max("service_sum").alias("service_sum"))
     j = d.join(s, ["date", *POINT], "left")
-    w = Window.partitionBy(*POINT).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     inc = F.greatest(F.coalesce(F.col("t") - F.lit(base_c), F.lit(0.0)), F.lit(0.0))
-    run = j.withColumn("degree_days", inc).withColumn("cum", F.sum("degree_days").over(w))
-    anchor_w = Window.partitionBy(*POINT)
-    first_both = F.min(F.when(F.col("service_sum").isNotNull(), F.col("date"))).over(anchor_w)
-    anchored = run.withColumn("_first", first_both).withColumn(
-        "_offset", F.max(F.when(F.col("date") == F.col("_first"), F.col("service_sum") - F.col("cum"))).over(anchor_w)
+    run = running_sum(j.withColumn("degree_days", inc), POINT, "date", F.trunc("date", "month"), "degree_days", "cum")
+    anchors = (
+        run.where(F.col("service_sum").isNotNull())
+        .groupBy(*POINT)
+        .agg(F.min_by(F.col("service_sum") - F.col("cum"), F.col("date")).alias("_offset"))
     )
+    anchored = run.join(anchors, POINT, "left")
     rec = F.col("cum") + F.col("_offset")
     return anchored.select(
         "date",
