@@ -7,12 +7,20 @@ replaces its sample's contribution, even in a day that is long closed. After
 each update the point-day's features are emitted; the sink keeps the latest
 emission per point-day. State is keyed by point-day, so one key never holds
 more than the day's distinct sample times.
+
+By default every point-day's state is kept, so a revision of any past day is
+applied exactly, and state grows with points x days. ``retain`` bounds it:
+the watermark trails the latest sample time by ``retain``, a point-day's
+state is dropped once the watermark passes the end of its day, and later
+rows of such a closed day are no longer applied.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -59,8 +67,17 @@ def _round1(x: float) -> float:
     return float(np.rint(x * 10.0) / 10.0)
 
 
-def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+_EPOCH = dt.date(1970, 1, 1)
+_MS_PER_DAY = 86_400_000
+
+
+def _update(key, batches: Iterator[pd.DataFrame], state: GroupState, evict: bool) -> Iterator[pd.DataFrame]:
     date, lat, lon = key
+    day_end_ms = ((date - _EPOCH).days + 1) * _MS_PER_DAY
+    if state.hasTimedOut or (evict and day_end_ms <= state.getCurrentWatermarkMs()):
+        if state.exists:
+            state.remove()
+        return
     cur: dict[int, tuple] = {}
     if state.exists:
         ts, landed, obs, complete, humid, wind, vp = state.get
@@ -84,6 +101,8 @@ def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
             [cur[t][5] for t in ts],
         )
     )
+    if evict:
+        state.setTimeoutTimestamp(day_end_ms)
     done = [cur[t] for t in ts if cur[t][2]]
     if done:
         h = [d[3] for d in done]
@@ -102,9 +121,18 @@ def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
     yield pd.DataFrame([(date, lat, lon, *out)], columns=[f.name for f in FEATURES_SCHEMA.fields])
 
 
-def start_daily_rollup(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
-    """Keep daily features per point up to date from a stream of hourly landings."""
+def start_daily_rollup(stream: DataFrame, target: str, checkpoint: str, retain: str | None = None) -> StreamingQuery:
+    """Keep daily features per point up to date from a stream of hourly landings.
+
+    ``retain`` is an interval such as ``"30 days"``; see the module notes.
+    """
+    evict = retain is not None
+    if evict:
+        # watermarks need an instant; the sample's UTC wall time read as one
+        stream = stream.withColumn("event_time", F.timestamp_micros(epoch_micros("timestamp")))
+        stream = stream.withWatermark("event_time", retain)
     prepared = stream.select(
+        *(["event_time"] if evict else []),
         utc_date("timestamp").alias("date"),
         "latitude",
         "longitude",
@@ -116,8 +144,16 @@ def start_daily_rollup(stream: DataFrame, target: str, checkpoint: str) -> Strea
         F.col("WindSpeedMS").alias("wind"),
         vapour_pressure("Temperature", "Humidity").alias("vp"),
     )
+
+    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        return _update(key, batches, state, evict)
+
     updates = prepared.groupBy("date", "latitude", "longitude").applyInPandasWithState(
-        _update, FEATURES_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        update,
+        FEATURES_SCHEMA,
+        STATE_SCHEMA,
+        "update",
+        GroupStateTimeout.EventTimeTimeout if evict else GroupStateTimeout.NoTimeout,
     )
 
     def sink(batch: DataFrame, epoch_id: int) -> None:

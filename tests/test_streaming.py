@@ -1,5 +1,6 @@
 """Streaming jobs: restart from a checkpoint and micro-batch size do not change results."""
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import Window
@@ -72,3 +73,35 @@ def test_late_rows_do_not_depend_on_batching(spark, root):
         run_available(q)
         found.append(monitor.late_rows(spark, f"{work}/late"))
     assert _same(found[0], found[1])
+
+
+def _retention_run(spark, retain):
+    """Three landings (made-up rows): a day, a much later day, then a revision of the first day."""
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    day = dt.datetime(2024, 5, 1)
+    later = dt.datetime(2024, 5, 20)
+    batches = [
+        [(1, day + dt.timedelta(hours=h), 60.0, 25.0, 0.0, 80.0, 3.0, 10.0, day.date(), day + dt.timedelta(days=1)) for h in range(3)],
+        [(2, later, 60.0, 25.0, 0.0, 50.0, 2.0, 12.0, later.date(), later + dt.timedelta(days=1))],
+        [(3, day + dt.timedelta(hours=1), 60.0, 25.0, 0.0, 20.0, 3.0, 10.0, day.date(), later + dt.timedelta(days=2))],
+        [(4, later + dt.timedelta(hours=1), 60.0, 25.0, 0.0, 50.0, 2.0, 12.0, later.date(), later + dt.timedelta(days=3))],
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(f"{work}/in")
+    q = rollup.start_daily_rollup(landing_stream(spark, f"{work}/in", SCHEMA), f"{work}/out", f"{work}/ck", retain=retain)
+    run_available(q)
+    state_rows = q.lastProgress["stateOperators"][0]["numRowsTotal"]
+    first = rollup.daily_rollup_table(spark, f"{work}/out").where(F.col("date") == day.date()).first()
+    return first, state_rows
+
+
+def test_rollup_without_retention_applies_old_revisions(spark):
+    first, state_rows = _retention_run(spark, None)
+    assert first.rel_humid_min == 20.0
+    assert state_rows == 2
+
+
+def test_rollup_retention_drops_closed_days(spark):
+    first, state_rows = _retention_run(spark, "2 days")
+    assert first.rel_humid_min == 80.0
+    assert state_rows == 1
