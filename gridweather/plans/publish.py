@@ -10,6 +10,7 @@ write, so the plan is not evaluated twice.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -50,33 +51,40 @@ def run_outputs(
     }
 
 
+def _publish_label(spark: SparkSession, label: str, output: DataFrame, out_root: str) -> DataFrame:
+    """Write one label's output and return its stored report."""
+    out = output.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_partitioned_csv(out, label_dir(out_root, label))
+        counts = out.groupBy("run_date").agg(F.count(F.lit(1)).alias("row_count"))
+        rep = counts.select(
+            F.lit(label).alias("label"),
+            "run_date",
+            output_path(F.lit(label), F.col("run_date")).alias("path"),
+            "row_count",
+        )
+        path = scratch_dir(spark, "publish-report")
+        rep.write.mode("overwrite").parquet(path)
+    finally:
+        out.unpersist()
+    return spark.read.schema(REPORT_SCHEMA).parquet(path)
+
+
 def publish(spark: SparkSession, outputs: dict[str, DataFrame], out_root: str) -> DataFrame:
     """Write each label's output by run date and return (label, run_date, path, row_count).
 
     Run dates without rows are absent from the report and nothing is written
     for them. A failed write raises. The report is stored under the work
-    folder and read back, so it does not hold the outputs' lineage.
+    folder and read back, so it does not hold the outputs' lineage. Labels
+    are independent jobs writing to their own folders, so they are submitted
+    together and one label's narrow stages use slots another leaves idle.
     """
-    reports = []
-    for label in OUTPUT_LABELS:
-        if label not in outputs:
-            continue
-        out = outputs[label].persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_partitioned_csv(out, label_dir(out_root, label))
-            counts = out.groupBy("run_date").agg(F.count(F.lit(1)).alias("row_count"))
-            rep = counts.select(
-                F.lit(label).alias("label"),
-                "run_date",
-                output_path(F.lit(label), F.col("run_date")).alias("path"),
-                "row_count",
-            )
-            path = scratch_dir(spark, "publish-report")
-            rep.write.mode("overwrite").parquet(path)
-        finally:
-            out.unpersist()
-        rep = spark.read.schema(REPORT_SCHEMA).parquet(path)
-        reports.append(rep)
+    labels = [label for label in OUTPUT_LABELS if label in outputs]
+    if not labels:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    with ThreadPoolExecutor(max_workers=len(labels)) as pool:
+        futures = [pool.submit(_publish_label, spark, label, outputs[label], out_root) for label in labels]
+        reports = [f.result() for f in futures]
     return reduce(lambda a, b: a.unionByName(b), reports)
 
 
