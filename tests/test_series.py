@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import random
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -68,3 +69,31 @@ def test_running_sum_matches_window(spark):
     assert got_m.keys() == want_m.keys()
     for k, v in want_m.items():
         assert _same(got_m[k], v), (k, got_m[k], v)
+
+
+def test_bucketed_series_match_plain_windows_on_random_series(spark):
+    """Random keys and sparse hours over several weeks, values with NULLs, against plain windows."""
+    rng = random.Random(7)
+    base = dt.datetime(2024, 1, 30)
+    rows = []
+    for k in ("a", "b", "c", "d"):
+        hours = rng.sample(range(24 * 45), rng.randint(1, 300))
+        for h in hours:
+            v = None if rng.random() < 0.15 else round(rng.uniform(-20, 20), 3)
+            rows.append((k, base + dt.timedelta(hours=h), v))
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, v double")
+    w = Window.partitionBy("k").orderBy("ts")
+    want = df.select(
+        "*",
+        F.lead("ts").over(w).alias("next_ts"),
+        F.lead("v").over(w).alias("next_v"),
+        F.sum(F.coalesce("v", F.lit(0.0))).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cum"),
+    )
+    for bucket in (F.to_date("ts"), F.trunc(F.to_date("ts"), "month")):
+        nxt = next_in_series(df, ["k"], "ts", bucket, ["v"])
+        got = running_sum(nxt, ["k"], "ts", bucket, "v", "cum")
+        got_m = {(r.k, r.ts): (r.next_ts, r.next_v, r.cum) for r in got.collect()}
+        want_m = {(r.k, r.ts): (r.next_ts, r.next_v, r.cum) for r in want.collect()}
+        assert got_m.keys() == want_m.keys()
+        for key, vals in want_m.items():
+            assert all(_same(a, b) for a, b in zip(got_m[key], vals)), (key, got_m[key], vals)
