@@ -18,6 +18,7 @@ from gridweather.catalog import REGION_BOX
 from gridweather.functions.values import nan_to_null, present
 from gridweather.functions.weather import in_region, utc_date
 from gridweather.operators.current import current_rows
+from gridweather.operators.kriging import ordinary_kriging
 from gridweather.operators.rollup import complete_samples
 from gridweather.operators.series import running_sum
 from gridweather.operators.spatial import connected_areas
@@ -249,8 +250,21 @@ def idw_regrid(
     )
 
 
-def kriging_regrid(spark: SparkSession, root: str, step_deg: float = 0.25, radius_deg: float = 0.5) -> DataFrame:
-    """Daily mean temperature interpolated onto a regular 0.25 degree grid over the region."""
+def _daily_mean_points(spark: SparkSession, root: str) -> DataFrame:
     cur = current_rows(read_product(spark, root, "daily").where(in_region())).where(present("DailyMeanTemperature"))
-    obs = cur.select(utc_date("timestamp").alias("date"), *POINT, "DailyMeanTemperature")
-    return idw_regrid(obs, "DailyMeanTemperature", step_deg, radius_deg)
+    return cur.select(utc_date("timestamp").alias("date"), *POINT, "DailyMeanTemperature")
+
+
+def kriging_regrid(spark: SparkSession, root: str, step_deg: float = 0.25, radius_deg: float = 0.5) -> DataFrame:
+    """Daily mean temperature kriged onto a regular 0.25 degree grid over the region.
+
+    Ordinary kriging with an exponential variogram fitted to all same-date
+    station pairs; rows carry the kriging variance and the station count.
+    """
+    grid, _ = ordinary_kriging(_daily_mean_points(spark, root), "DailyMeanTemperature", REGION_BOX, step_deg, radius_deg)
+    return grid
+
+
+def idw_daily_temperature_regrid(spark: SparkSession, root: str, step_deg: float = 0.25, radius_deg: float = 0.5) -> DataFrame:
+    """Daily mean temperature on the same grid by inverse-distance weighting, a cheap cross-check of kriging."""
+    return idw_regrid(_daily_mean_points(spark, root), "DailyMeanTemperature", step_deg, radius_deg)
