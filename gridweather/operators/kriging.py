@@ -11,10 +11,10 @@ Three steps, each a Spark job whose size is bounded by geometry:
 * an exponential model (nugget, partial sill, range) is fitted to those few
   bins on the driver by weighted least squares;
 * every grid node gathers the stations within ``radius_deg`` (the same cell
-  join against the fixed node table) and solves its kriging system in one
-  ``applyInPandas`` group per (date, node). A group holds one node's
-  neighbourhood, whose size is set by the station density, not by the
-  table size.
+  join against the fixed node table) into arrays per (date, node), and a
+  scalar pandas UDF solves the kriging systems of many nodes per Arrow
+  batch. A node's arrays hold its neighbourhood only, whose size is set by
+  the station density, not by the table size.
 
 Distances are equirectangular kilometres. With ``gamma(0) = 0`` kriging is
 exact: a station on a node gives its value.
@@ -140,11 +140,27 @@ def fit_exponential(bins: pd.DataFrame) -> Variogram:
     return Variogram(best[1], best[2], best[3])
 
 
+# Largest probe table (grid nodes x 9 neighbouring cells) that is broadcast;
+# a finer grid is joined by a shuffle instead.
+MAX_BROADCAST_PROBES = 2_000_000
+
+
+def grid_shape(box: tuple[float, float, float, float], step_deg: float) -> tuple[int, int]:
+    """Number of grid rows and columns over ``box`` (west, south, east, north)."""
+    west, south, east, north = box
+    return int(math.floor((north - south) / step_deg + 1e-9)) + 1, int(math.floor((east - west) / step_deg + 1e-9)) + 1
+
+
+def join_probes(stations: DataFrame, probes: DataFrame, n_probes: int) -> DataFrame:
+    """Stations joined to grid probes on their cell: broadcast while the probe table is small enough."""
+    side = F.broadcast(probes) if n_probes <= MAX_BROADCAST_PROBES else probes
+    return stations.join(side, ["_cy", "_cx"])
+
+
 def grid_nodes(spark, box: tuple[float, float, float, float], step_deg: float) -> DataFrame:
     """The regular grid over ``box`` (west, south, east, north), ``grid_lat`` and ``grid_lon``."""
     west, south, east, north = box
-    n_lat = int(math.floor((north - south) / step_deg + 1e-9)) + 1
-    n_lon = int(math.floor((east - west) / step_deg + 1e-9)) + 1
+    n_lat, n_lon = grid_shape(box, step_deg)
     return spark.range(n_lat * n_lon).select(
         (F.lit(south) + F.floor(F.col("id") / n_lon) * F.lit(step_deg)).alias("grid_lat"),
         (F.lit(west) + (F.col("id") % n_lon) * F.lit(step_deg)).alias("grid_lon"),
@@ -194,8 +210,9 @@ def ordinary_kriging(
     model = fit_exponential(bins)
 
     # One row per node and neighbouring cell: fixed by the box and step, not by
-    # the data, so broadcasting it is bounded.
+    # the data; its size is known before the join.
     probes = _neighbour_cells(grid_nodes(spark, box, step_deg), "grid_lat", "grid_lon", radius_deg)
+    n_lat, n_lon = grid_shape(box, step_deg)
     st = pts.select(
         "date",
         "latitude",
@@ -204,7 +221,7 @@ def ordinary_kriging(
         _cell("latitude", radius_deg).alias("_cy"),
         _cell("longitude", radius_deg).alias("_cx"),
     )
-    near = st.join(F.broadcast(probes), ["_cy", "_cx"]).where(
+    near = join_probes(st, probes, n_lat * n_lon * len(_OFFSETS)).where(
         (F.abs(F.col("latitude") - F.col("grid_lat")) <= F.lit(radius_deg))
         & (F.abs(F.col("longitude") - F.col("grid_lon")) <= F.lit(radius_deg))
     )
