@@ -1,6 +1,8 @@
 """Ordinary kriging: distributed steps equal brute force over all stations."""
 
+import contextlib
 import datetime as dt
+import io
 import math
 import random
 
@@ -102,7 +104,10 @@ def test_fine_grid_path_without_broadcast_gives_same_grid(spark, monkeypatch):
     try:
         joined, _ = kriging.ordinary_kriging(df, "t", BOX, 0.25, 0.5)
         b = {(r.date, r.latitude, r.longitude): (r.t, r.n_stations) for r in joined.collect()}
-        assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+        plan = io.StringIO()
+        with contextlib.redirect_stdout(plan):
+            joined.explain()
+        assert "Broadcast" not in plan.getvalue()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert a.keys() == b.keys()
