@@ -9,7 +9,9 @@ Three steps, each a Spark job whose size is bounded by geometry:
   neighbourhood, never all stations of a date. Pairs are binned by distance
   and only the per-bin sums reach the driver;
 * an exponential model (nugget, partial sill, range) is fitted to those few
-  bins on the driver by weighted least squares;
+  bins by weighted least squares: one pooled model on the driver, or one
+  model per date on the executors (``ordinary_kriging_by_date``), joined to
+  that date's nodes;
 * every grid node gathers the stations within ``radius_deg`` (the same cell
   join against the fixed node table) into arrays per (date, node), and a
   scalar pandas UDF solves the kriging systems of many nodes per Arrow
@@ -23,6 +25,7 @@ exact: a station on a node gives its value.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -76,10 +79,11 @@ def _neighbour_cells(df: DataFrame, lat: str, lon: str, size: float) -> DataFram
     )
 
 
-def empirical_semivariogram(obs: DataFrame, max_lag_deg: float, bin_km: float) -> DataFrame:
-    """Per distance bin: pair count, mean distance and mean semivariance over all dates.
+def empirical_semivariogram(obs: DataFrame, max_lag_deg: float, bin_km: float, by: Sequence[str] = ()) -> DataFrame:
+    """Per distance bin (and ``by``, e.g. ``["date"]``): pair count, mean distance and mean semivariance.
 
-    ``obs`` has ``date, latitude, longitude, v`` with one row per date and point.
+    ``obs`` has ``date, latitude, longitude, v`` with one row per date and
+    point. Without ``by`` the bins pool all dates.
     """
     a = obs.select(
         "date",
@@ -105,8 +109,8 @@ def empirical_semivariogram(obs: DataFrame, max_lag_deg: float, bin_km: float) -
     d = _km(F.col("lat1"), F.col("lon1"), F.col("lat2"), F.col("lon2"))
     half_sq = F.pow(F.col("v1") - F.col("v2"), 2) / 2
     return (
-        pairs.select(F.floor(d / F.lit(bin_km)).cast("int").alias("bin"), d.alias("d"), half_sq.alias("g"))
-        .groupBy("bin")
+        pairs.select(*by, F.floor(d / F.lit(bin_km)).cast("int").alias("bin"), d.alias("d"), half_sq.alias("g"))
+        .groupBy(*by, "bin")
         .agg(F.count(F.lit(1)).alias("n_pairs"), F.avg("d").alias("lag_km"), F.avg("g").alias("semivariance"))
     )
 
@@ -186,32 +190,28 @@ def solve_node(lat0: float, lon0: float, lats: np.ndarray, lons: np.ndarray, val
     return float(weights @ v), float(weights @ rhs[:n] + mu)
 
 
-def ordinary_kriging(
-    obs: DataFrame,
-    value: str,
-    box: tuple[float, float, float, float],
-    step_deg: float = 0.25,
-    radius_deg: float = 0.5,
-    bin_km: float = 5.0,
-) -> tuple[DataFrame, Variogram]:
-    """Kriged ``value`` per date on the grid over ``box``, and the fitted variogram.
+VARIOGRAM_SCHEMA = "date date, nugget double, sill double, range_km double"
+
+
+def fit_by_date(bins: DataFrame) -> DataFrame:
+    """One exponential model per date, each fitted on an executor from that date's few bins."""
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        m = fit_exponential(pdf)
+        return pd.DataFrame([(pdf["date"].iloc[0], m.nugget, m.sill, m.range_km)], columns=["date", "nugget", "sill", "range_km"])
+
+    return bins.groupBy("date").applyInPandas(fit, VARIOGRAM_SCHEMA)
+
+
+def _points(obs: DataFrame, value: str) -> DataFrame:
+    return obs.where(F.col(value).isNotNull()).groupBy("date", "latitude", "longitude").agg(F.avg(value).alias("v"))
 
-    ``obs`` has ``date, latitude, longitude`` and ``value``; repeated points of
-    a date are averaged first. Each node uses every station within
-    ``radius_deg`` in latitude and longitude; nodes with none get no row.
-    Rows are ``date, latitude, longitude, value, n_stations, kriging_variance``.
-    A node's neighbourhood is gathered into arrays (its size is bounded by the
-    station density within the radius) and the systems of many nodes are
-    solved per Arrow batch.
-    """
-    spark = obs.sparkSession
-    pts = obs.where(F.col(value).isNotNull()).groupBy("date", "latitude", "longitude").agg(F.avg(value).alias("v"))
-    bins = empirical_semivariogram(pts, radius_deg, bin_km).toPandas()
-    model = fit_exponential(bins)
 
+def _neighbourhoods(pts: DataFrame, box: tuple[float, float, float, float], step_deg: float, radius_deg: float) -> DataFrame:
+    """Per (date, grid node): the stations within ``radius_deg`` as an array of structs."""
     # One row per node and neighbouring cell: fixed by the box and step, not by
     # the data; its size is known before the join.
-    probes = _neighbour_cells(grid_nodes(spark, box, step_deg), "grid_lat", "grid_lon", radius_deg)
+    probes = _neighbour_cells(grid_nodes(pts.sparkSession, box, step_deg), "grid_lat", "grid_lon", radius_deg)
     n_lat, n_lon = grid_shape(box, step_deg)
     st = pts.select(
         "date",
@@ -225,19 +225,35 @@ def ordinary_kriging(
         (F.abs(F.col("latitude") - F.col("grid_lat")) <= F.lit(radius_deg))
         & (F.abs(F.col("longitude") - F.col("grid_lon")) <= F.lit(radius_deg))
     )
-    hoods = near.groupBy("date", "grid_lat", "grid_lon").agg(
+    return near.groupBy("date", "grid_lat", "grid_lon").agg(
         F.collect_list(F.struct("latitude", "longitude", "v")).alias("_st")
     )
 
+
+def _solve(
+    hoods: DataFrame, value: str, nugget: Column, sill: Column, range_km: Column, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Solve every node's system; the model comes in columns, NULL meaning the linear fallback."""
+
     @F.pandas_udf("estimate double, variance double")
-    def krige(lat0: pd.Series, lon0: pd.Series, lats: pd.Series, lons: pd.Series, vals: pd.Series) -> pd.DataFrame:
-        out = [solve_node(a, b, c, d, e, model) for a, b, c, d, e in zip(lat0, lon0, lats, lons, vals)]
+    def krige(
+        lat0: pd.Series,
+        lon0: pd.Series,
+        lats: pd.Series,
+        lons: pd.Series,
+        vals: pd.Series,
+        c0: pd.Series,
+        c: pd.Series,
+        r: pd.Series,
+    ) -> pd.DataFrame:
+        out = []
+        for a, b, la, lo, v, n, s_, rk in zip(lat0, lon0, lats, lons, vals, c0, c, r):
+            model = Variogram(1.0, 0.0, math.inf) if pd.isna(n) else Variogram(float(n), float(s_), float(rk))
+            out.append(solve_node(a, b, la, lo, v, model))
         return pd.DataFrame(out, columns=["estimate", "variance"])
 
     solved = hoods.select(
-        "date",
-        "grid_lat",
-        "grid_lon",
+        "*",
         F.size("_st").cast("long").alias("n_stations"),
         krige(
             "grid_lat",
@@ -245,16 +261,69 @@ def ordinary_kriging(
             F.transform("_st", lambda s: s["latitude"]),
             F.transform("_st", lambda s: s["longitude"]),
             F.transform("_st", lambda s: s["v"]),
+            nugget,
+            sill,
+            range_km,
         ).alias("_k"),
     )
-    return (
-        solved.select(
-            "date",
-            F.col("grid_lat").alias("latitude"),
-            F.col("grid_lon").alias("longitude"),
-            F.col("_k.estimate").alias(value),
-            "n_stations",
-            F.col("_k.variance").alias("kriging_variance"),
-        ),
-        model,
+    return solved.select(
+        "date",
+        F.col("grid_lat").alias("latitude"),
+        F.col("grid_lon").alias("longitude"),
+        F.col("_k.estimate").alias(value),
+        "n_stations",
+        F.col("_k.variance").alias("kriging_variance"),
+        *keep,
+    )
+
+
+def ordinary_kriging(
+    obs: DataFrame,
+    value: str,
+    box: tuple[float, float, float, float],
+    step_deg: float = 0.25,
+    radius_deg: float = 0.5,
+    bin_km: float = 5.0,
+) -> tuple[DataFrame, Variogram]:
+    """Kriged ``value`` per date on the grid over ``box``, and the one variogram fitted to all dates.
+
+    ``obs`` has ``date, latitude, longitude`` and ``value``; repeated points of
+    a date are averaged first. Each node uses every station within
+    ``radius_deg`` in latitude and longitude; nodes with none get no row.
+    Rows are ``date, latitude, longitude, value, n_stations, kriging_variance``.
+    A node's neighbourhood is gathered into arrays (its size is bounded by the
+    station density within the radius) and the systems of many nodes are
+    solved per Arrow batch.
+    """
+    pts = _points(obs, value)
+    model = fit_exponential(empirical_semivariogram(pts, radius_deg, bin_km).toPandas())
+    grid = _solve(
+        _neighbourhoods(pts, box, step_deg, radius_deg),
+        value,
+        F.lit(model.nugget),
+        F.lit(model.sill),
+        F.lit(model.range_km),
     )
+    return grid, model
+
+
+def ordinary_kriging_by_date(
+    obs: DataFrame,
+    value: str,
+    box: tuple[float, float, float, float],
+    step_deg: float = 0.25,
+    radius_deg: float = 0.5,
+    bin_km: float = 5.0,
+) -> DataFrame:
+    """As :func:`ordinary_kriging`, with a variogram fitted to each date's own station pairs.
+
+    Daily fields differ in spatial structure from day to day; each date's
+    model is fitted on an executor and joined to that date's nodes. A date
+    without pairs in range uses the linear model. Rows add the date's
+    ``nugget``, ``sill`` and ``range_km``.
+    """
+    pts = _points(obs, value)
+    models = fit_by_date(empirical_semivariogram(pts, radius_deg, bin_km, by=["date"]))
+    hoods = _neighbourhoods(pts, box, step_deg, radius_deg).join(models, "date", "left")
+    model_cols = ["nugget", "sill", "range_km"]
+    return _solve(hoods, value, *[F.col(c) for c in model_cols], keep=model_cols)

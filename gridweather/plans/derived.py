@@ -18,7 +18,7 @@ from gridweather.catalog import REGION_BOX
 from gridweather.functions.values import nan_to_null, present
 from gridweather.functions.weather import in_region, utc_date
 from gridweather.operators.current import current_rows
-from gridweather.operators.kriging import join_probes, ordinary_kriging
+from gridweather.operators.kriging import join_probes, ordinary_kriging, ordinary_kriging_by_date
 from gridweather.operators.rollup import complete_samples
 from gridweather.operators.series import running_sum
 from gridweather.operators.spatial import connected_areas
@@ -265,6 +265,11 @@ def kriging_regrid(spark: SparkSession, root: str, step_deg: float = 0.25, radiu
     return grid
 
 
+def kriging_regrid_by_date(spark: SparkSession, root: str, step_deg: float = 0.25, radius_deg: float = 0.5) -> DataFrame:
+    """Daily mean temperature kriged onto the same grid with each date's own variogram (its parameters per row)."""
+    return ordinary_kriging_by_date(_daily_mean_points(spark, root), "DailyMeanTemperature", REGION_BOX, step_deg, radius_deg)
+
+
 def idw_daily_temperature_regrid(spark: SparkSession, root: str, step_deg: float = 0.25, radius_deg: float = 0.5) -> DataFrame:
     """Daily mean temperature on the same grid by inverse-distance weighting, a cheap cross-check of kriging."""
     return idw_regrid(_daily_mean_points(spark, root), "DailyMeanTemperature", step_deg, radius_deg)

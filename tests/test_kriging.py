@@ -113,3 +113,27 @@ def test_fine_grid_path_without_broadcast_gives_same_grid(spark, monkeypatch):
     assert a.keys() == b.keys()
     for k, (t, n) in a.items():
         assert b[k][1] == n and math.isclose(b[k][0], t, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_per_date_variograms_follow_each_dates_field(spark):
+    """Date two is date one's made-up field scaled by 3, so its semivariances are 9 times larger."""
+    one = [r for r in _stations(seed=11, n=80) if r[0] == dt.date(2024, 5, 1)]
+    two = [(dt.date(2024, 5, 2), lat, lon, 3 * v) for _, lat, lon, v in one]
+    rows = one + two
+    df = spark.createDataFrame(rows, "date date, latitude double, longitude double, t double")
+    grid = kriging.ordinary_kriging_by_date(df, "t", BOX, 0.25, 0.5)
+    got = {(r.date, round(r.latitude, 6), round(r.longitude, 6)): r for r in grid.collect()}
+    models = {}
+    for r in got.values():
+        models.setdefault(r.date, (r.nugget, r.sill, r.range_km))
+    assert len(models) == 2
+    m1, m2 = (kriging.Variogram(*models[d]) for d in sorted(models))
+    h = np.array([5.0, 20.0, 40.0])
+    assert np.allclose(m2(h), 9 * m1(h), rtol=1e-6)
+    for (day, lat0, lon0), r in got.items():
+        near = [x for x in rows if x[0] == day and abs(x[1] - lat0) <= 0.5 and abs(x[2] - lon0) <= 0.5]
+        est, var = kriging.solve_node(
+            lat0, lon0, [x[1] for x in near], [x[2] for x in near], [x[3] for x in near], kriging.Variogram(*models[day])
+        )
+        assert r.n_stations == len(near)
+        assert math.isclose(r.t, est, rel_tol=1e-9, abs_tol=1e-9)
