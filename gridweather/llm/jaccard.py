@@ -21,10 +21,10 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridweather.llm.batches import groups, slices
+from gridweather.llm.batches import fresh, groups, slices
 from gridweather.llm.components import connected_components
 from gridweather.llm.shingles import band_keys, bands_needed, mix, shingle_set
 from gridweather.session import ensure_checkpoint_dir
@@ -171,3 +171,16 @@ def jaccard_components(docs: DataFrame, words: int = 5, similarity: float = 0.8)
         sets.join(classes, same, "left")
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
     )
+
+
+def keep_one_of_each(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
+    """``docs`` with the smallest doc_id of each group of similar documents; all columns stay.
+
+    Rows that share a doc_id are one document, of which the first text in order
+    stays. Rows with a null doc_id all stay.
+    """
+    last, nth = fresh(docs, "kept"), fresh(docs, "nth")
+    kept = jaccard_components(docs, words, similarity).where("doc_id = component_id").select(F.col("doc_id").alias(last)).distinct()
+    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
+    named = docs.where("doc_id is not null").join(kept, F.col("doc_id") == F.col(last), "left_semi")
+    return named.withColumn(nth, first).where(F.col(nth) == 1).drop(nth).union(docs.where("doc_id is null"))

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridweather.llm.batches import slices
 
@@ -149,8 +150,8 @@ def fit_languages(docs: DataFrame, switch_penalty: float = SWITCH_PENALTY) -> La
     return LanguageModel(langs, np.log((grams + 0.1) / (grams.sum(0) + 0.1 * BUCKETS)).astype(np.float32), np.where(used | ~used.any(1, keepdims=True), 0.0, -1e6), switch_penalty)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """(doc_id, lang_pred, score, spans) for each row of ``docs`` (doc_id, text), repeated rows included.
+def identify_languages(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep``, lang_pred, score and spans for each row of ``docs``, repeated rows included.
 
     lang_pred is the language that labels most letters, ``und`` for a null text
     or one without letters. score is the mean certainty of the words' labels,
@@ -175,7 +176,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 langs.append(model.langs[top])
                 scores.append(min(1.0, sure * letters[top] / letters.sum()))
                 spans.append([{"start": a, "end": b, "lang": model.langs[x]} for a, b, x in zip(start[cut].tolist(), stop.tolist(), lang[cut].tolist(), strict=True)])
-            yield pa.record_batch([batch.column("doc_id"), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(spans, spans_of)], ["doc_id", "lang_pred", "score", "spans"])
+            columns = [*(batch.column(c) for c in keep), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(spans, spans_of)]
+            yield pa.record_batch(columns, [*keep, "lang_pred", "score", "spans"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(label, f"doc_id {kind}, lang_pred string, score double, spans array<struct<start:int,end:int,lang:string>>")
+    read = [*keep, *(["text"] if "text" not in keep else [])]
+    schema = StructType([*(docs.schema[c] for c in keep), *StructType.fromDDL("lang_pred string, score double, spans array<struct<start:int,end:int,lang:string>>").fields])
+    return docs.select(*read).mapInArrow(label, schema)
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.3) -> DataFrame:
+    """Rows of ``docs`` whose text has a language with a score of ``least`` or more, with that in lang; columns stay as they are.
+    """
+    apart = lambda c: c if c == "text" else f"own_{c}"  # from the columns that the model adds
+    found = identify_languages(docs.select(*[F.col(c).alias(apart(c)) for c in docs.columns]), model, tuple(map(apart, docs.columns)))
+    sure = found.where((F.col("lang_pred") != "und") & (F.col("score") >= least))
+    return sure.select(*[F.col("lang_pred" if c == "lang" else apart(c)).alias(c) for c in docs.columns])
