@@ -27,7 +27,7 @@ from gridweather.llm.tokens import distinct_words, spread, text_bytes
 
 SPACE = "▁"
 #: Pairs of pieces that a task remembers; then it starts over.
-REMEMBERED = 2_000_000
+REMEMBERED = 500_000
 
 
 class PieceModel:
@@ -131,7 +131,7 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     """
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 16_000_000):
+        for batch in slices(batches, 8_000_000):
             ids, at = _model(model).encode(batch.column("text"))
             yield pa.record_batch([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids))], ["doc_id", "ids"])
 
