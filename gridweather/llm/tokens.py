@@ -69,10 +69,10 @@ def encode_texts(column: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     before[1:] |= raw[:-3] == 0xC3  # a Latin letter of two bytes
     cut[1:-1] = (raw[1:-1] == 32) & before & ~_SPACE[raw[2:]] & ~_WIDE[raw[2:]]
     words, word, first = distinct_words(raw, texts, cut)
-    groups = [words[k : k + 1000] for k in range(0, len(words), 1000)]
     ids, sizes = [], []
-    for group, found in zip(groups, own.encode_batch_fast([_BETWEEN.join(g) for g in groups], add_special_tokens=False), strict=True):
-        got = np.array(found.ids, np.uint32)
+    for k in range(0, len(words), 1000):  # what encoding returns takes much memory, so a part at a time
+        group = words[k : k + 1000]
+        got = np.array(own.encode_batch_fast([_BETWEEN.join(group)], add_special_tokens=False)[0].ids, np.uint32)
         ends = np.flatnonzero(got == between)
         if len(ends) == len(group) - 1:
             sizes.append(np.diff(np.concatenate([[-1], ends, [len(got)]])) - 1)
