@@ -21,6 +21,8 @@ from gridweather.llm.vectors import PRINT, cosine, matrix, prints, unit
 from gridweather.session import ensure_checkpoint_dir
 
 DEGREE, BEAM, RELAX = 32, 96, 1.2
+#: With fewer points than this, a search sees most of a graph, so smaller shards only add work.
+WORTHWHILE = 500
 #: Vectors that are searched or pruned at once.
 BATCH = 512
 
@@ -110,8 +112,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, shard
     rows that share a vec_id, one counts. A query with fewer than ``k``
     candidates gets them all. Vectors of different lengths aren't compared.
 
-    Equal vectors are one point in a graph. Shards hold ``shard_size`` points or
-    fewer, and there are at least as many as the session has shuffle partitions.
+    Equal vectors are one point in a graph. Shards hold about ``shard_size``
+    points or fewer: with few points, one for each of the session's shuffle
+    partitions, as long as that leaves enough for a graph to save work.
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
@@ -127,7 +130,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, shard
         .groupBy(*PRINT).agg(F.sort_array(F.collect_list("vec_id")).alias("ids"), F.any_value("embedding").alias("embedding"))
         .withColumn("size", F.size("embedding")).checkpoint()
     )
-    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-points.count() // shard_size))
+    size = points.count()
+    shards = max(-(-size // shard_size), min(int(spark.conf.get("spark.sql.shuffle.partitions")), size // WORTHWHILE), 1)
     spread = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
     asked = single(queries).select(spread.alias("shard"), F.size("embedding").alias("size"), F.lit(1).alias("query"), F.array("vec_id").alias("ids"), "embedding")
     held = points.select(F.pmod("one", F.lit(shards)).cast("int").alias("shard"), "size", F.lit(0).alias("query"), "ids", "embedding")
