@@ -45,12 +45,15 @@ class NeighbourGraph:
             done = new[-1] + 1
 
     def _prune(self, rows: np.ndarray, near: np.ndarray) -> np.ndarray:
-        """At most ``degree`` of the candidates ``near`` (-1: none) of each row, the nearest first, in different directions."""
+        """At most ``degree`` of the candidates ``near`` (-1: none) of each row: those in different directions, then the nearest.
+
+        Without the latter, members of a dense group could end up with no edge to them.
+        """
         away = 1 - np.einsum("nd,nmd->nm", self.x[rows], self.x[near])
         away[(near < 0) | (near == rows[:, None])] = np.inf
         order = np.argsort(away, axis=1, kind="stable")
         near, away = np.take_along_axis(near, order, 1), np.take_along_axis(away, order, 1)
-        each, points = np.arange(len(rows)), self.x[near]
+        each, points, usable = np.arange(len(rows)), self.x[near], away < np.inf
         kept = np.full((len(rows), self.degree), -1, np.int32)
         for k in range(self.degree):
             first = away.argmin(1)
@@ -60,7 +63,10 @@ class NeighbourGraph:
             kept[live, k] = near[each, first][live]
             between = 1 - np.einsum("nd,nmd->nm", points[each, first], points)
             away[(self.relax * between <= away) | (near == near[each, first][:, None])] = np.inf
-        return kept
+        chosen = (near[:, :, None] == kept[:, None, :]).any(2)
+        best = np.argsort(np.where(usable, ~chosen, 2), axis=1, kind="stable")[:, : self.degree]
+        edges = np.where(np.take_along_axis(usable, best, 1), np.take_along_axis(near, best, 1), -1)
+        return np.pad(edges, ((0, 0), (0, self.degree - edges.shape[1])), constant_values=-1)
 
     def _link_back(self, new: np.ndarray) -> None:
         source, target = np.repeat(new, self.degree), self.edges[new].ravel()
