@@ -97,7 +97,7 @@ def neighbour_edges(points: DataFrame, group: list[str], dlat: float, dlon: floa
     return edges.unionByName(edges.select(*group, F.col("nbr").alias("node"), F.col("node").alias("nbr"))).distinct()
 
 
-def connected_areas(points: DataFrame, group: list[str], dlat: float, dlon: float, max_rounds: int = 10_000) -> DataFrame:
+def connected_areas(points: DataFrame, group: list[str], dlat: float, dlon: float) -> DataFrame:
     """Label every point with the smallest (latitude, longitude) of its connected area.
 
     Each round every node takes the smallest label among itself and its
@@ -108,7 +108,7 @@ def connected_areas(points: DataFrame, group: list[str], dlat: float, dlon: floa
     ensure_checkpoint_dir(points.sparkSession)
     edges = neighbour_edges(points, group, dlat, dlon).checkpoint()
     labels = points.select(*group, _node().alias("node"), _node().alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = edges.join(labels.withColumnRenamed("node", "nbr"), [*group, "nbr"]).select(*group, "node", "label")
         spread = labels.unionByName(offered).groupBy(*group, "node").agg(F.min("label").alias("label"))
         hop = spread.select(*group, F.col("node").alias("label"), F.col("label").alias("hop"))

@@ -330,3 +330,29 @@ def observations_long(spark: SparkSession, root: str) -> DataFrame:
             long.select(F.lit(name).alias("product"), "timestamp", *POINT, "parameter", nan_to_null("value").alias("value"))
         )
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def weather_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Every unbroken run of frost, hot or dry days at a grid point, with its first and last day.
+
+    Frost is a minimum below 0 degC, heat a maximum above 25 degC, dry less than
+    1 mm of precipitation. A missing value or date ends a spell. Days are first
+    reduced to one row per point and date, so a point's series is as long as the
+    calendar, however often it was landed.
+    """
+    meets = {
+        "frost": _clean("MinimumTemperature24h") < 0,
+        "heat": _clean("MaximumTemperature24h") > 25,
+        "dry": _clean("Precipitation24h") < 1,
+    }
+    cur = current_rows(read_product(spark, root, "daily").where(in_region()))
+    days = cur.groupBy(utc_date("timestamp").alias("date"), *POINT).agg(
+        *[F.min(F.coalesce(met, F.lit(False))).alias(kind) for kind, met in meets.items()]
+    )
+    kinds = F.filter(F.array(*[F.when(F.col(kind), F.lit(kind)) for kind in meets]), lambda k: k.isNotNull())
+    spell = [*POINT, "kind"]
+    nth = F.row_number().over(Window.partitionBy(*spell).orderBy("date"))
+    runs = days.select(*POINT, "date", F.explode(kinds).alias("kind")).withColumn("run", F.date_sub("date", nth))
+    return runs.groupBy(*spell, "run").agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count("*").alias("n_days")
+    ).drop("run")

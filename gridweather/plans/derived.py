@@ -66,9 +66,11 @@ def snow_depth_from_water_equivalent(spark: SparkSession, root: str, density_kg_
 def effective_temperature_sum_recompute(spark: SparkSession, root: str, base_c: float = 5.0) -> DataFrame:
     """Recompute the growing-season effective temperature sum from daily mean temperatures.
 
-    Each day adds max(DailyMeanTemperature - base, 0) degree days. The
-    running sum is anchored at the service's sum on the point's first day
-    where both exist, so ``diff`` shows drift from the service's value.
+    Each day adds max(DailyMeanTemperature - base, 0) degree days. A point's
+    season starts on the first day with a service sum; before it the sum is
+    zero. If that is the point's first day of all, the season may have begun
+    earlier, so the sum goes on from the service's value; ``diff`` shows the
+    drift from it. A point without any service sum has none here either.
     """
     daily = current_rows(read_product(spark, root, "daily")).select(
         utc_date("timestamp").alias("date"), *POINT, nan_to_null("DailyMeanTemperature").alias("t")
@@ -81,13 +83,13 @@ def effective_temperature_sum_recompute(spark: SparkSession, root: str, base_c:
     j = d.join(s, ["date", *POINT], "left")
     inc = F.greatest(F.coalesce(F.col("t") - F.lit(base_c), F.lit(0.0)), F.lit(0.0))
     run = running_sum(j.withColumn("degree_days", inc), POINT, "date", F.trunc("date", "month"), "degree_days", "cum")
-    anchors = (
-        run.where(F.col("service_sum").isNotNull())
-        .groupBy(*POINT)
-        .agg(F.min_by(F.col("service_sum") - F.col("cum"), F.col("date")).alias("_offset"))
+    in_season = F.when(F.col("service_sum").isNotNull(), F.col("date"))
+    anchors = run.groupBy(*POINT).agg(
+        F.min("date").alias("_first"), F.min(in_season).alias("_start"), F.min_by(F.struct("service_sum", "degree_days", "cum"), in_season).alias("_at")
     )
     anchored = run.join(anchors, POINT, "left")
-    rec = F.col("cum") + F.col("_offset")
+    begin = F.when(F.col("_start") == F.col("_first"), F.col("_at.service_sum")).otherwise(F.col("_at.degree_days"))
+    rec = F.when(F.col("date") < F.col("_start"), 0.0).otherwise(begin + F.col("cum") - F.col("_at.cum"))
     return anchored.select(
         "date",
         *POINT,

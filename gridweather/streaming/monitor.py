@@ -22,12 +22,18 @@ from pyspark.sql.streaming import StreamingQuery
 from gridweather.functions.time import MICROS_PER_SECOND, epoch_micros
 from gridweather.streaming.common import epoch_path, read_epochs, write_epoch
 
-STATE_SCHEMA = T.StructType([T.StructField("max_ts", T.TimestampNTZType())])
+#: Of all rows so far: the last landed_at, the latest sample time, and the latest one that landed before that.
+STATE_SCHEMA = T.StructType([T.StructField(c, T.TimestampNTZType()) for c in ("last_landed", "max_ts", "max_before")])
 REPORT_COLUMNS = ("obs_id", "timestamp", "latitude", "longitude", "run_date", "landed_at", "watermark")
 
 
-def too_late(batch: DataFrame, carried_max, delay: str = "72 hours") -> DataFrame:
-    """Rows of a landing-ordered batch that fall behind the watermark, with that watermark."""
+def too_late(batch: DataFrame, carried: tuple | None, delay: str = "72 hours") -> DataFrame:
+    """Rows of a landing-ordered batch that fall behind the watermark, with that watermark.
+
+    ``carried`` is what earlier batches leave, as in STATE_SCHEMA. A row counts
+    only samples that landed before it, so rows that share a landed_at get the
+    same watermark whether or not they come in one batch.
+    """
     rows = batch.select("obs_id", "timestamp", "latitude", "longitude", "run_date", "landed_at").dropDuplicates()
     bucket = F.floor(epoch_micros("landed_at") / F.lit(MICROS_PER_SECOND))
     b = rows.withColumn("_bucket", bucket)
@@ -44,21 +50,32 @@ def too_late(batch: DataFrame, carried_max, delay: str = "72 hours") -> DataFram
         .alias("_within"),
     )
     j = b.join(prior, "_bucket").join(within, ["_bucket", "landed_at"])
-    carried = F.lit(carried_max).cast("timestamp_ntz") if carried_max is not None else F.lit(None).cast("timestamp_ntz")
-    seen = F.greatest(carried, F.col("_before"), F.col("_within"))
+    last, latest, before = (F.lit(x).cast("timestamp_ntz") for x in carried or (None, None, None))
+    seen = F.greatest(F.when(F.col("landed_at") > last, latest).otherwise(before), F.col("_before"), F.col("_within"))
     out = j.withColumn("watermark", seen - F.expr(f"INTERVAL {delay}"))
     return out.where(F.col("watermark").isNotNull() & (F.col("timestamp") < F.col("watermark"))).select(*REPORT_COLUMNS)
 
 
-def _carried_max(spark: SparkSession, state: str, epoch_id: int):
-    """Running maximum sample time of all earlier epochs; None before the first batch wrote state."""
+def _carried(spark: SparkSession, state: str, epoch_id: int) -> tuple | None:
+    """What the epoch before left; None before the first batch wrote state."""
     try:
         earlier = read_epochs(spark, state, STATE_SCHEMA).where(F.col("epoch") < epoch_id)
     except AnalysisException as exc:
         if exc.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-    return earlier.agg(F.max("max_ts")).first()[0]
+    row = earlier.orderBy(F.desc("epoch")).select("last_landed", "max_ts", "max_before").first()
+    return tuple(row) if row else None
+
+
+def _carry_on(batch: DataFrame, carried: tuple | None) -> tuple:
+    """``carried`` after one more batch."""
+    last, latest, before = carried or (None, None, None)
+    top = lambda *times: max((x for x in times if x is not None), default=None)
+    now = top(last, batch.agg(F.max("landed_at")).first()[0])
+    earlier = F.max(F.when(F.col("landed_at") < F.lit(now).cast("timestamp_ntz"), F.col("timestamp")))
+    in_all, in_earlier = batch.agg(F.max("timestamp"), earlier).first()
+    return now, top(latest, in_all), top(before if now == last else latest, in_earlier)
 
 
 def start_late_row_monitor(stream: DataFrame, report: str, state: str, checkpoint: str, delay: str = "72 hours") -> StreamingQuery:
@@ -66,13 +83,11 @@ def start_late_row_monitor(stream: DataFrame, report: str, state: str, checkpoin
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        prev = _carried_max(spark, state, epoch_id)
+        prev = _carried(spark, state, epoch_id)
         batch = batch.persist()
         try:
             write_epoch(too_late(batch, prev, delay), report, epoch_id)
-            new_max = batch.agg(F.max("timestamp").alias("m")).first()["m"]
-            top = max([x for x in (prev, new_max) if x is not None], default=None)
-            spark.createDataFrame([(top,)], STATE_SCHEMA).write.mode("overwrite").parquet(epoch_path(state, epoch_id))
+            spark.createDataFrame([_carry_on(batch, prev)], STATE_SCHEMA).write.mode("overwrite").parquet(epoch_path(state, epoch_id))
         finally:
             batch.unpersist()
 

@@ -58,14 +58,14 @@ def start_daily_publication(
 ) -> StreamingQuery:
     """Publish the daily output of every run date touched by new daily or hourly landings.
 
-    Both landing streams are unioned into one stream of (table, row) so a
+    Both landing streams are unioned into one stream, each row in its table's column, so a
     single query, with one checkpoint, orders their micro-batches.
     """
     d_cols = obs_schema(PRODUCTS["daily"]).fieldNames()
     h_cols = obs_schema(PRODUCTS["hourly"]).fieldNames()
-    d = daily_stream.select(F.lit("daily").alias("t"), F.to_json(F.struct(*d_cols)).alias("row"), "timestamp")
-    h = hourly_stream.select(F.lit("hourly").alias("t"), F.to_json(F.struct(*h_cols)).alias("row"), "timestamp")
-    both = d.unionByName(h)
+    d = daily_stream.select(F.struct(*d_cols).alias("daily"), "timestamp")
+    h = hourly_stream.select(F.struct(*h_cols).alias("hourly"), "timestamp")
+    both = d.unionByName(h, allowMissingColumns=True)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
@@ -73,8 +73,7 @@ def start_daily_publication(
         try:
             parts = {}
             for name in ("daily", "hourly"):
-                schema = obs_schema(PRODUCTS[name])
-                rows = batch.where(F.col("t") == name).select(F.from_json("row", schema).alias("r")).select("r.*")
+                rows = batch.where(F.col(name).isNotNull()).select(f"{name}.*")
                 parts[name] = _merge(spark, rows, f"{current}/{name}", epoch_id, name)
             dates = _touched_dates(batch)
 

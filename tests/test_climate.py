@@ -21,6 +21,7 @@ CASES = [
     ("synop_daily_summary", climate.synop_daily_summary, ["date", "latitude", "longitude"]),
     ("rolling_7day_daily_weather", climate.rolling_7day_daily_weather, ["date", "latitude", "longitude"]),
     ("hourly_diurnal_profile", climate.hourly_diurnal_profile, ["latitude", "longitude", "hour"]),
+    ("weather_spells", climate.weather_spells, ["latitude", "longitude", "kind", "start_date"]),
     ("observations_long", climate.observations_long, ["product", *SAMPLE, "parameter"]),
 ]
 

@@ -106,7 +106,7 @@ def test_snow_products_run_on_landed_tables(spark, root):
     areas = derived.snow_cover_regions(spark, root)
     assert areas.where(F.col("area_points") < 1).count() == 0
     et = derived.effective_temperature_sum_recompute(spark, root)
-    assert et.where(F.col("degree_days") < 0).count() == 0
+    assert et.where("degree_days < 0 or recomputed_sum < 0").count() == 0
 
 
 def test_snow_cover_regions_match_reference_sql(spark, root, duck):

@@ -105,3 +105,17 @@ def test_rollup_retention_drops_closed_days(spark):
     first, state_rows = _retention_run(spark, "2 days")
     assert first.rel_humid_min == 80.0
     assert state_rows == 1
+
+
+def test_equal_landing_times_in_two_batches(spark):
+    """Made-up rows: samples that landed together don't make each other late, in whichever batch they come."""
+    landed, old, new = dt.datetime(2024, 5, 20), dt.datetime(2024, 5, 1), dt.datetime(2024, 5, 19)
+    row = lambda i, t, at: (i, t, 60.0, 25.0, 0.0, 80.0, 3.0, 10.0, t.date(), at)
+    rows = [row(1, new, landed), row(2, old, landed), row(3, old, landed + dt.timedelta(microseconds=1))]
+    for parts in ([rows], [[r] for r in rows], [rows[:1], rows[1:]]):
+        carried, late = None, []
+        for part in parts:
+            batch = spark.createDataFrame(part, SCHEMA)
+            late += [r["obs_id"] for r in monitor.too_late(batch, carried).collect()]
+            carried = monitor._carry_on(batch, carried)
+        assert late == [3]
