@@ -22,13 +22,16 @@ def label_dir(root: str, label: str) -> str:
 def write_partitioned_csv(df: DataFrame, path: str, partition_col: str = "run_date", file_type: str = "csv") -> None:
     """Write ``df`` as CSV with a header, replacing only the partitions it holds.
 
+    Rows are first gathered by partition, and large partitions split again, so
+    the number of files follows the amount of data and not the number of tasks.
     Errors propagate to the caller; an unsupported file type is rejected
     before anything is written.
     """
     if file_type not in SUPPORTED_FORMATS:
         raise ValueError(f"unsupported file type {file_type!r}; only csv is written")
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
