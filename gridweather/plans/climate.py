@@ -21,6 +21,8 @@ from gridweather.functions.values import nan_to_null, present
 from gridweather.functions.weather import in_region, utc_date
 from gridweather.operators.current import current_rows, landed_by, latest_by_key
 from gridweather.operators.series import next_in_series
+from gridweather.session import output_root
+from gridweather.sinks.tables import replace_partitions, stored
 from gridweather.sources.tables import read_catalog, read_obs, read_product, table_path
 
 POINT = ["latitude", "longitude"]
@@ -31,10 +33,10 @@ def _clean(c: str) -> Column:
 
 
 def monthly_weather_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Per calendar month and point: days, mean temperature, extremes and precipitation."""
+    """Per calendar month and point: days, mean temperature, extremes and precipitation; each month written anew."""
     cur = current_rows(read_product(spark, root, "daily").where(in_region()))
     month = F.trunc(utc_date("timestamp"), "month")
-    return cur.groupBy(month.alias("month"), *POINT).agg(
+    summary = cur.groupBy(month.alias("month"), *POINT).agg(
         F.count(F.lit(1)).alias("n_days"),
         F.avg(_clean("DailyMeanTemperature")).alias("temp_mean"),
         F.min(_clean("MinimumTemperature24h")).alias("temp_min"),
@@ -42,11 +44,9 @@ def monthly_weather_summary(spark: SparkSession, root: str) -> DataFrame:
         F.sum(_clean("Precipitation24h")).alias("precip_sum"),
         F.count(_clean("Precipitation24h")).alias("n_precip_days"),
     )
-
-
-def write_monthly(summary: DataFrame, path: str) -> None:
-    """One partition per month; a rerun replaces only the months it holds."""
-    summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
+    months = stored(summary, "monthly-summary")
+    replace_partitions(months, f"{output_root(spark)}/monthly", "month")
+    return months
 
 
 def regional_daily_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -24,27 +24,20 @@ from gridweather.operators.rollup import (
     merge_partials,
     partial_daily_agg,
 )
+from gridweather.session import output_root, scratch_dir
+from gridweather.sinks.tables import merge_into, replace_partitions, stored
 from gridweather.sources.tables import read_product
 
 HOURLY = PRODUCTS["hourly"]
 
 
 def current_hourly_observations(spark: SparkSession, root: str) -> DataFrame:
-    """One current row per hour and grid point, NaN returned as NULL."""
+    """One current row per hour and grid point, NaN returned as NULL; merged into the current table by UTC date."""
     cur = current_rows(read_product(spark, root, "hourly"))
     cols = ["timestamp", "latitude", "longitude", *HOURLY.params, "obs_id", "run_date", "landed_at"]
-    return nan_as_null(cur, HOURLY.params).select(*cols)
-
-
-def write_current_by_date(current: DataFrame, path: str) -> None:
-    """Persist a current table partitioned by UTC date, replacing only the dates it holds."""
-    (
-        current.withColumn("date", utc_date("timestamp"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(path)
-    )
+    rows = stored(nan_as_null(cur, HOURLY.params).select(*cols), "current-hourly")
+    merge_into(rows.withColumn("date", utc_date("timestamp")), f"{output_root(spark)}/current/{HOURLY.table}", "date")
+    return rows
 
 
 def merge_rows(target: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -58,8 +51,13 @@ def merge_rows(target: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def upsert_daily_observations(spark: SparkSession, root: str) -> DataFrame:
-    """The daily target after merging every run-date batch of obs_daily (NaN kept)."""
-    return merge_rows(None, read_product(spark, root, "daily"))
+    """A new daily table after merging the landings of each run date in order (NaN kept)."""
+    daily = read_product(spark, root, "daily")
+    target = scratch_dir(spark, "daily-observations")
+    landed = daily.withColumn("date", utc_date("timestamp"))
+    for (run_date,) in daily.select("run_date").distinct().orderBy("run_date").collect():
+        merge_into(landed.where(F.col("run_date").eqNullSafe(F.lit(run_date))), target, "date")
+    return spark.read.schema(landed.schema).parquet(target).select(*daily.columns)
 
 
 def hourly_daily_features(spark: SparkSession, root: str) -> DataFrame:
@@ -123,9 +121,11 @@ def hourly_partials(spark: SparkSession, root: str) -> DataFrame:
     return partial_daily_agg(complete_samples(read_product(spark, root, "hourly")), keys=("run_date",))
 
 
-def store_partials(partials: DataFrame, path: str) -> None:
-    """Persist partials by landing batch so later jobs merge them without raw rows."""
-    partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path)
+def store_hourly_partials(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the partials of each landing batch, so later jobs merge them without raw rows, and return them."""
+    partials = stored(hourly_partials(spark, root), "hourly-partials")
+    replace_partitions(partials, f"{output_root(spark)}/partials/{HOURLY.table}", "run_date")
+    return partials
 
 
 def merged_features(partials: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ fetch of each sample wins.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridweather.catalog import PRODUCTS
 from gridweather.functions.values import all_present
@@ -18,7 +17,9 @@ from gridweather.operators import decode
 from gridweather.operators.enrich import enrich_daily
 from gridweather.operators.rollup import FEATURE_COLUMNS, daily_features
 from gridweather.plans.outputs import DAILY_OUTPUT_COLUMNS, DAILY_PARAMS
-from gridweather.sinks.csv import write_partitioned_csv
+from gridweather.plans.publish import publish_rows
+from gridweather.session import output_root
+from gridweather.sinks.tables import merge_into, stored
 from gridweather.sources.tables import read_catalog, read_responses
 
 
@@ -26,9 +27,34 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return read_responses(spark, root), read_catalog(spark, root)
 
 
+def _landed(spark: SparkSession) -> str:
+    return f"{output_root(spark)}/landed"
+
+
+def quarantine(responses: DataFrame, catalog: DataFrame, target: str) -> None:
+    """Keep rejected responses with their reason in ``target``/quarantine, by run date, each once."""
+    rejected = decode.quarantined(responses, catalog)
+    merge_into(rejected, f"{target}/quarantine", "run_date", key=("run_date", "response_id"), order=("fetched_at",))
+
+
+def land_responses(responses: DataFrame, catalog: DataFrame, target: str, product: str) -> DataFrame:
+    """Land one product in ``target``: quarantine rejected responses and merge current rows into its table.
+
+    The table is partitioned by UTC ``date`` and keeps ``fetched_at``, by which later
+    landings win. Returns the rows decoded from these responses.
+    """
+    quarantine(responses, catalog, target)
+    rows = stored(decode.latest_samples(responses, catalog, product), f"landed-{product}")
+    table = f"{target}/{PRODUCTS[product].table}"
+    merge_into(rows.withColumn("date", utc_date("timestamp")), table, "date", order=("fetched_at", "response_id"))
+    return rows.drop("fetched_at")
+
+
 def validate_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed response classified as valid or rejected with one reason."""
-    return decode.validate_responses(*_inputs(spark, root))
+    """Every landed response classified as valid or rejected with one reason; rejected ones are quarantined."""
+    responses, catalog = _inputs(spark, root)
+    quarantine(responses, catalog, _landed(spark))
+    return decode.validate_responses(responses, catalog)
 
 
 def decode_payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -38,27 +64,27 @@ def decode_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def land_hourly_from_responses(spark: SparkSession, root: str) -> DataFrame:
     """Current hourly observations decoded from landed responses, the latest fetch winning."""
-    return decode.land_product(*_inputs(spark, root), "hourly")
+    return land_responses(*_inputs(spark, root), _landed(spark), "hourly")
 
 
 def land_daily_from_responses(spark: SparkSession, root: str) -> DataFrame:
     """Current daily observations decoded from landed responses, the latest fetch winning."""
-    return decode.land_product(*_inputs(spark, root), "daily")
+    return land_responses(*_inputs(spark, root), _landed(spark), "daily")
 
 
 def land_synop_from_responses(spark: SparkSession, root: str) -> DataFrame:
     """Current synop observations decoded from landed responses, the latest fetch winning."""
-    return decode.land_product(*_inputs(spark, root), "synop")
+    return land_responses(*_inputs(spark, root), _landed(spark), "synop")
 
 
 def land_tempsum_from_responses(spark: SparkSession, root: str) -> DataFrame:
     """Current growing-season (kasvukausi) observations decoded from landed responses."""
-    return decode.land_product(*_inputs(spark, root), "kasvukausi")
+    return land_responses(*_inputs(spark, root), _landed(spark), "kasvukausi")
 
 
 def land_snow_from_responses(spark: SparkSession, root: str) -> DataFrame:
     """Current snow observations decoded from landed responses, the latest fetch winning."""
-    return decode.land_product(*_inputs(spark, root), "snow")
+    return land_responses(*_inputs(spark, root), _landed(spark), "snow")
 
 
 def daily_output_from_landed(daily: DataFrame, hourly: DataFrame) -> DataFrame:
@@ -72,11 +98,13 @@ def daily_output_from_landed(daily: DataFrame, hourly: DataFrame) -> DataFrame:
 
 
 def daily_weather_from_responses(spark: SparkSession, root: str) -> DataFrame:
-    """The daily output computed straight from raw landed responses."""
+    """Publish the daily output computed straight from raw landed responses and return its rows."""
     responses, catalog = _inputs(spark, root)
-    return daily_output_from_landed(
+    quarantine(responses, catalog, _landed(spark))
+    out = daily_output_from_landed(
         decode.land_product(responses, catalog, "daily"), decode.land_product(responses, catalog, "hourly")
     )
+    return publish_rows("daily", out, output_root(spark))
 
 
 def unknown_product_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -97,34 +125,3 @@ def response_step_inventory(spark: SparkSession, root: str) -> DataFrame:
 def response_retry_summary(spark: SparkSession, root: str) -> DataFrame:
     """Attempts, failures and first success per requested product slice."""
     return decode.retry_summary(read_responses(spark, root))
-
-
-def land_responses(responses: DataFrame, catalog: DataFrame, target: str, product: str) -> None:
-    """Land one product: quarantine rejected responses and write current rows by UTC date.
-
-    ``target`` receives ``quarantine/`` (rejected responses with reason, one
-    partition per run date) and ``<table>/`` (decoded current rows partitioned
-    by ``date``). Both writes replace only the partitions they hold.
-    """
-    q = decode.quarantined(responses, catalog)
-    (
-        q.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date")
-        .parquet(f"{target}/quarantine")
-    )
-    rows = decode.land_product(responses, catalog, product).withColumn("date", F.to_date("timestamp"))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(f"{target}/{PRODUCTS[product].table}")
-    )
-
-
-def publish_daily_from_responses(responses: DataFrame, catalog: DataFrame, out_dir: str) -> None:
-    """Write the daily output decoded from responses, one CSV partition per run date."""
-    out = daily_output_from_landed(
-        decode.land_product(responses, catalog, "daily"), decode.land_product(responses, catalog, "hourly")
-    )
-    write_partitioned_csv(out, out_dir)

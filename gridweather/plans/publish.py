@@ -1,10 +1,9 @@
 """Publishing the labelled outputs of one run date, many run dates or a rerun.
 
-Each label is a CSV dataset partitioned by run date; writes replace only the
-run dates they hold (dynamic partition overwrite), so reruns are safe, a
-backfill is one job and an empty output leaves older files untouched. The
-report of what was written comes from the same persisted result as the
-write, so the plan is not evaluated twice.
+Each label has one CSV dataset for each run date; writes replace only the run
+dates they hold, so reruns are safe and an empty output leaves older files
+untouched. An output is stored once under the work folder: files, report and
+returned rows all come from there, so its plan is not evaluated twice.
 """
 
 from __future__ import annotations
@@ -13,16 +12,17 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridweather.catalog import OUTPUT_LABELS, PRODUCTS
 from gridweather.functions.weather import output_path
+from gridweather.plans import outputs as plans
 from gridweather.plans.outputs import DAILY_OUTPUT_COLUMNS, daily_output, in_window, product_output
 from gridweather.session import output_root, scratch_dir
-from gridweather.sinks.csv import label_dir, read_partitioned_csv, write_partitioned_csv
+from gridweather.sinks.csv import read_outputs, write_outputs
+from gridweather.sinks.tables import stored
 from gridweather.sources.scans import lookback_window
 from gridweather.sources.tables import read_product
 
@@ -51,31 +51,24 @@ def run_outputs(
     }
 
 
-def _publish_label(spark: SparkSession, label: str, output: DataFrame, out_root: str) -> DataFrame:
-    """Write one label's output and return its stored report."""
-    out = output.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_partitioned_csv(out, label_dir(out_root, label))
-        counts = out.groupBy("run_date").agg(F.count(F.lit(1)).alias("row_count"))
-        rep = counts.select(
-            F.lit(label).alias("label"),
-            "run_date",
-            output_path(F.lit(label), F.col("run_date")).alias("path"),
-            "row_count",
-        )
-        path = scratch_dir(spark, "publish-report")
-        rep.write.mode("overwrite").parquet(path)
-    finally:
-        out.unpersist()
-    return spark.read.schema(REPORT_SCHEMA).parquet(path)
+def publish_rows(label: str, output: DataFrame, out_root: str) -> DataFrame:
+    """Write one label's output by run date and return its rows, stored under the work folder."""
+    rows = stored(output, f"output-{label}", "run_date")
+    write_outputs(rows, out_root, label)
+    return rows
+
+
+def _publish_label(label: str, output: DataFrame, out_root: str) -> DataFrame:
+    counts = publish_rows(label, output, out_root).groupBy("run_date").agg(F.count(F.lit(1)).alias("row_count"))
+    path = output_path(F.lit(label), F.col("run_date"))
+    return counts.select(F.lit(label).alias("label"), "run_date", path.alias("path"), "row_count")
 
 
 def publish(spark: SparkSession, outputs: dict[str, DataFrame], out_root: str) -> DataFrame:
     """Write each label's output by run date and return (label, run_date, path, row_count).
 
     Run dates without rows are absent from the report and nothing is written
-    for them. A failed write raises. The report is stored under the work
-    folder and read back, so it does not hold the outputs' lineage. Labels
+    for them. A failed write raises. The report counts the stored rows. Labels
     are independent jobs writing to their own folders, so they are submitted
     together and one label's narrow stages use slots another leaves idle.
     """
@@ -83,11 +76,38 @@ def publish(spark: SparkSession, outputs: dict[str, DataFrame], out_root: str) -
     if not labels:
         return spark.createDataFrame([], REPORT_SCHEMA)
     with ThreadPoolExecutor(max_workers=len(labels)) as pool:
-        futures = [pool.submit(_publish_label, spark, label, outputs[label], out_root) for label in labels]
+        futures = [pool.submit(_publish_label, label, outputs[label], out_root) for label in labels]
         reports = [f.result() for f in futures]
     return reduce(lambda a, b: a.unionByName(b), reports)
 
 
+def daily_weather_run(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the daily output of every run date and return its rows."""
+    return publish_rows("daily", plans.daily_weather_run(spark, root), output_root(spark))
+
+
+def three_hour_run(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the three-hourly output of every run date and return its rows."""
+    return publish_rows("3h", plans.three_hour_run(spark, root), output_root(spark))
+
+
+def tempsum_run(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the temperature sums of every run date and return their rows."""
+    return publish_rows("tempsum", plans.tempsum_run(spark, root), output_root(spark))
+
+
+def snow_run(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the snow water equivalents of every run date and return their rows."""
+    return publish_rows("snow", plans.snow_run(spark, root), output_root(spark))
+
+
+def backfill_daily(
+    spark: SparkSession, root: str, start_date: str = "2024-05-10", end_date: str = "2024-05-24"
+) -> DataFrame:
+    """Publish the daily output of a range of run dates (inclusive), leaving all others as they are."""
+    return publish_rows("daily", plans.backfill_daily(spark, root, start_date, end_date), output_root(spark))
+
+
 def publish_run_outputs(spark: SparkSession, root: str) -> DataFrame:
     """Write the four outputs for every run date and report what was written."""
     return publish(spark, run_outputs(spark, root), output_root(spark))
@@ -135,7 +155,7 @@ def overwrite_after_revisions(
     hi = F.date_add(F.lit(rerun_date).cast("date"), 1).cast("timestamp_ntz")
     rerun = daily_output(in_window(daily, lo, hi), in_window(hourly, lo, hi))
     publish(spark, {"daily": rerun}, out_root)
-    return read_partitioned_csv(spark, label_dir(out_root, "daily"), DAILY_CSV_SCHEMA).select(*DAILY_OUTPUT_COLUMNS)
+    return read_outputs(spark, out_root, "daily", DAILY_CSV_SCHEMA)
 
 
 def overwrite_run_output(

@@ -1,24 +1,26 @@
 """Date-partitioned CSV outputs that are safe to rerun.
 
-Each label is one dataset partitioned by ``run_date``. Writes use dynamic
-partition overwrite: only the run dates present in the written DataFrame are
-replaced, so a rerun of one date leaves the others untouched and an empty
-output replaces nothing (an older file survives).
+Writes use dynamic partition overwrite: only the run dates present in the
+written DataFrame are replaced, once all of it is written, so a rerun of one
+date leaves the others untouched and an empty output replaces nothing (an older
+file survives). Published outputs have one dataset for each label and run date,
+under the name that reports give.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridweather.functions.weather import utc_date
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 SUPPORTED_FORMATS = ("csv",)
 
 
-def label_dir(root: str, label: str) -> str:
-    return f"{root.rstrip('/')}/weather_history/daily-automated/label={label}"
-
-
 def write_partitioned_csv(df: DataFrame, path: str, partition_col: str = "run_date", file_type: str = "csv") -> None:
     """Write ``df`` as CSV with a header, replacing only the partitions it holds.
 
@@ -29,9 +31,12 @@ def write_partitioned_csv(df: DataFrame, path: str, partition_col: str = "run_da
     """
     if file_type not in SUPPORTED_FORMATS:
         raise ValueError(f"unsupported file type {file_type!r}; only csv is written")
+    _write(df.hint("rebalance", partition_col), path, partition_col)
+
+
+def _write(df: DataFrame, path: str, partition_col: str) -> None:
     (
-        df.hint("rebalance", partition_col)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
@@ -53,3 +58,33 @@ def read_partitioned_csv(spark: SparkSession, path: str, schema: T.StructType, p
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .csv(path)
     )
+
+
+OUTPUT_FOLDER = "weather_history/daily-automated"
+
+
+def write_outputs(rows: DataFrame, root: str, label: str) -> None:
+    """Write each run date of one label as the dataset ``<label>-<run date>.csv`` under ``root``.
+
+    ``rows`` is a stored table partitioned by run date: each date's job reads its own
+    files only, and writes about as many. The driver sees the dates, no rows.
+    """
+    dates = [r[0] for r in rows.select("run_date").distinct().collect()]
+
+    def write(date) -> None:
+        _write(rows.where(F.col("run_date") == F.lit(date)), f"{root.rstrip('/')}/{OUTPUT_FOLDER}/{label}-{date}.csv", "run_date")
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(write, dates))
+
+
+def read_outputs(spark: SparkSession, root: str, label: str, schema: T.StructType) -> DataFrame:
+    """All run dates of one label that :func:`write_outputs` wrote; ``schema`` ends with run_date."""
+    files = (
+        spark.read.schema(T.StructType([f for f in schema if f.name != "run_date"]))
+        .option("header", True)
+        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
+        .option("recursiveFileLookup", True)
+        .csv(f"{root.rstrip('/')}/{OUTPUT_FOLDER}/{label}-*.csv")
+    )
+    return files.withColumn("run_date", utc_date("timestamp"))

@@ -18,7 +18,7 @@ CASES = [
     ("upsert_daily_observations", hourly.upsert_daily_observations, SAMPLE, {}),
     ("hourly_daily_features", hourly.hourly_daily_features, DAY, ROUNDED),
     ("hourly_daily_features_closed", hourly.hourly_daily_features_closed, ["run_date", *DAY], ROUNDED),
-    ("partial_daily_agg", hourly.hourly_partials, ["run_date", *DAY], {}),
+    ("partial_daily_agg", hourly.store_hourly_partials, ["run_date", *DAY], {}),
     ("merge_partial_aggs", hourly.merge_partial_aggs, DAY, ROUNDED),
     ("vapour_pressure_hourly", hourly.vapour_pressure_hourly, SAMPLE, {}),
     ("hourly_sample_counts", hourly.hourly_sample_counts, DAY, {}),

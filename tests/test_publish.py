@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridweather.plans import publish
 from gridweather.plans.outputs import daily_output
-from gridweather.sinks.csv import label_dir, read_partitioned_csv
+from gridweather.sinks.csv import read_outputs
 from gridweather.sources.tables import read_product
 
 
@@ -30,15 +30,20 @@ def test_publish_reports_and_files_match(spark, root):
     want = {("daily", r.run_date): r["count"] for r in outputs["daily"].groupBy("run_date").count().collect()}
     assert {k: v for k, v in counts.items() if k[0] == "daily"} == want
     assert all(r.path == f"weather_history/daily-automated/{r.label}-{r.run_date:%Y-%m-%d}.csv" for r in rep.collect())
-    back = read_partitioned_csv(spark, label_dir(out_root, "daily"), publish.DAILY_CSV_SCHEMA)
+    for r in rep.where("label = 'snow'").collect():
+        files = spark.read.option("header", True).option("recursiveFileLookup", True).csv(f"{out_root}/{r.path}")
+        assert files.count() == r.row_count
+        assert {t[:10] for (t,) in files.select("timestamp").distinct().collect()} == {r.run_date.isoformat()}
+    back = read_outputs(spark, out_root, "daily", publish.DAILY_CSV_SCHEMA)
     assert back.exceptAll(outputs["daily"]).count() == 0 and outputs["daily"].exceptAll(back).count() == 0
-    first = _files(label_dir(out_root, "daily"))
+    first = _files(out_root)
+    assert len(first) == len(counts)
     head = next(iter(first.values())).decode().splitlines()
     assert head[0].startswith("timestamp,latitude,longitude,") and "run_date" not in head[0]
     assert head[1][:19].count(":") == 2 and "T" not in head[1][:19]
     # a rerun gives the same data; an empty output replaces nothing
     publish.publish(spark, {"daily": outputs["daily"].where(F.lit(False))}, out_root)
-    assert _files(label_dir(out_root, "daily")) == first
+    assert _files(out_root) == first
 
 
 def test_rerun_replaces_only_its_run_date(spark, root):
