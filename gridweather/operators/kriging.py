@@ -144,23 +144,12 @@ def fit_exponential(bins: pd.DataFrame) -> Variogram:
     return Variogram(best[1], best[2], best[3])
 
 
-# Largest probe table (grid nodes x 9 neighbouring cells) that is broadcast;
-# a finer grid is joined by a shuffle instead.
-MAX_BROADCAST_PROBES = 2_000_000
-
-
 def grid_shape(box: tuple[float, float, float, float], step_deg: float) -> tuple[int, int]:
     """Number of grid rows and columns over ``box`` (west, south, east, north)."""
     west, south, east, north = box
     return int(math.floor((north - south) / step_deg + 1e-9)) + 1, int(math.floor((east - west) / step_deg + 1e-9)) + 1
 
 
-def join_probes(stations: DataFrame, probes: DataFrame, n_probes: int) -> DataFrame:
-    """Stations joined to grid probes on their cell: broadcast while the probe table is small enough."""
-    side = F.broadcast(probes) if n_probes <= MAX_BROADCAST_PROBES else probes
-    return stations.join(side, ["_cy", "_cx"])
-
-
 def grid_nodes(spark, box: tuple[float, float, float, float], step_deg: float) -> DataFrame:
     """The regular grid over ``box`` (west, south, east, north), ``grid_lat`` and ``grid_lon``."""
     west, south, east, north = box
@@ -212,7 +201,6 @@ def _neighbourhoods(pts: DataFrame, box: tuple[float, float, float, float], step
     # One row per node and neighbouring cell: fixed by the box and step, not by
     # the data; its size is known before the join.
     probes = _neighbour_cells(grid_nodes(pts.sparkSession, box, step_deg), "grid_lat", "grid_lon", radius_deg)
-    n_lat, n_lon = grid_shape(box, step_deg)
     st = pts.select(
         "date",
         "latitude",
@@ -221,7 +209,7 @@ def _neighbourhoods(pts: DataFrame, box: tuple[float, float, float, float], step
         _cell("latitude", radius_deg).alias("_cy"),
         _cell("longitude", radius_deg).alias("_cx"),
     )
-    near = join_probes(st, probes, n_lat * n_lon * len(_OFFSETS)).where(
+    near = st.join(probes, ["_cy", "_cx"]).where(
         (F.abs(F.col("latitude") - F.col("grid_lat")) <= F.lit(radius_deg))
         & (F.abs(F.col("longitude") - F.col("grid_lon")) <= F.lit(radius_deg))
     )

@@ -83,31 +83,18 @@ def approx_hourly_quantiles(spark: SparkSession, root: str, accuracy: int = 1000
     return agg.select("date", "measure", "n", F.col("q")[0].alias("q10"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q90"))
 
 
-def approx_distinct_points(spark: SparkSession, root: str, exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct grid points per product and UTC date, exact for small counts.
+def approx_distinct_points(spark: SparkSession, root: str, log_entries: int = 14) -> DataFrame:
+    """Estimated distinct grid points per product and UTC date.
 
-    A HyperLogLog sketch (``approx_count_distinct``) per group never ships
-    the distinct values through a shuffle. Groups whose estimate is small are
-    recounted exactly (a cheap two-phase distinct over few points), so small
-    coverage numbers are never off by a hash collision.
+    One theta sketch of hashed points per group, combined before the shuffle. A
+    sketch counts exactly up to 2**log_entries points; beyond that its standard
+    error is about 1/sqrt(2**log_entries), 0.8 %.
     """
 
     def build(df: DataFrame, p: Product) -> DataFrame:
-        g = df.select(F.lit(p.name).alias("product"), utc_date("timestamp").alias("date"), *POINT)
-        est = g.groupBy("product", "date").agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.approx_count_distinct(F.struct(*POINT), 0.01).alias("approx_points"),
-        )
-        small = est.where(F.col("approx_points") <= exact_below).select("product", "date")
-        exact = (
-            g.join(small, ["product", "date"], "left_semi")
-            .distinct()
-            .groupBy("product", "date")
-            .agg(F.count(F.lit(1)).alias("exact_points"))
-        )
-        out = est.join(exact, ["product", "date"], "left")
-        return out.select(
-            "product", "date", "n_rows", F.coalesce("exact_points", "approx_points").cast("long").alias("approx_points")
+        sketch = F.theta_sketch_agg(F.xxhash64(*POINT), log_entries)
+        return df.groupBy(F.lit(p.name).alias("product"), utc_date("timestamp").alias("date")).agg(
+            F.count(F.lit(1)).alias("n_rows"), F.theta_sketch_estimate(sketch).cast("long").alias("approx_points")
         )
 
     return reduce(lambda a, b: a.unionByName(b), [build(read_obs(spark, root, p.table), p) for p in PRODUCTS.values()])
@@ -265,33 +252,30 @@ def synop_daily_summary(spark: SparkSession, root: str) -> DataFrame:
 def rolling_7day_daily_weather(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     """Trailing seven-day mean temperature and precipitation total per point and date.
 
-    Rows are reduced to one partial per point-day, each partial is sent to
-    the ``days`` dates whose window contains it, and the windows are summed
-    with an ordinary (map-side combined) aggregation; a semi-join keeps only
-    dates that have a row. No per-point sort, so a long or dense series
-    never has to fit one task.
+    Rows are first reduced to one per point and date, so the window over a point
+    holds at most one row for each day of the calendar, however dense its landings.
     """
-    cur = current_rows(read_product(spark, root, "daily"))
+    cur = current_rows(read_product(spark, root, "daily")).where(F.col("timestamp").isNotNull())
     t, p = _clean("DailyMeanTemperature"), _clean("Precipitation24h")
-    per_day = cur.groupBy(utc_date("timestamp").alias("day"), *POINT).agg(
+    per_day = cur.groupBy(utc_date("timestamp").alias("date"), *POINT).agg(
         F.sum(t).alias("ts"), F.count(t).alias("tn"), F.sum(p).alias("ps"), F.count(p).alias("pn")
     )
-    spread = per_day.withColumn("date", F.explode(F.sequence(F.col("day"), F.date_add("day", days - 1))))
-    windows = spread.groupBy("date", *POINT).agg(
-        F.sum("ts").alias("ts7"),
-        F.sum("tn").alias("n_temp_days"),
-        F.sum("ps").alias("ps7"),
-        F.sum("pn").alias("n_precip_days"),
+    week = Window.partitionBy(*POINT).orderBy(F.unix_date("date")).rangeBetween(1 - days, 0)
+    s = per_day.select(
+        "date",
+        *POINT,
+        F.sum("ts").over(week).alias("ts7"),
+        F.sum("tn").over(week).alias("n_temp_days"),
+        F.sum("ps").over(week).alias("ps7"),
+        F.sum("pn").over(week).alias("n_precip_days"),
     )
-    present_days = per_day.select(F.col("day").alias("date"), *POINT)
-    s = windows.join(present_days, ["date", *POINT], "left_semi")
     return s.select(
         "date",
         *POINT,
         F.when(F.col("n_temp_days") > 0, F.col("ts7") / F.col("n_temp_days")).alias("temp_mean_7d"),
-        F.col("n_temp_days").cast("long"),
+        "n_temp_days",
         F.when(F.col("n_precip_days") > 0, F.col("ps7")).alias("precip_7d"),
-        F.col("n_precip_days").cast("long"),
+        "n_precip_days",
     )
 
 

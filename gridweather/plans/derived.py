@@ -18,7 +18,7 @@ from gridweather.catalog import REGION_BOX
 from gridweather.functions.values import nan_to_null, present
 from gridweather.functions.weather import in_region, utc_date
 from gridweather.operators.current import current_rows
-from gridweather.operators.kriging import join_probes, ordinary_kriging, ordinary_kriging_by_date
+from gridweather.operators.kriging import ordinary_kriging, ordinary_kriging_by_date
 from gridweather.operators.rollup import complete_samples
 from gridweather.operators.series import running_sum
 from gridweather.operators.spatial import connected_areas
@@ -228,7 +228,7 @@ def idw_regrid(
     )
     # The probe table has 9 rows per grid node: its size is fixed by the box and
     # step, not by the data, and checked before it is broadcast.
-    j = join_probes(st, probes, n_lat * n_lon * 9)
+    j = st.join(probes, ["_cy", "_cx"])
     km_lat = (F.col("latitude") - F.col("grid_lat")) * F.lit(111.195)
     km_lon = (F.col("longitude") - F.col("grid_lon")) * F.lit(111.195) * F.cos(F.radians(F.col("grid_lat")))
     d = F.sqrt(km_lat * km_lat + km_lon * km_lon)

@@ -80,7 +80,8 @@ def closed_slice_features(current_hourly: DataFrame, run_dates: DataFrame) -> Da
         "run_date",
         F.explode(F.when(is_midnight, F.array(day, F.date_sub(day, 1))).otherwise(F.array(day))),
     )
-    cands = cands.join(run_dates.select("run_date").distinct(), "run_date", "left_semi")
+    # One row per day of the calendar: broadcast, so that samples aren't dealt by date alone.
+    cands = cands.join(F.broadcast(run_dates.select("run_date").distinct()), "run_date", "left_semi")
     secs = micros_between(F.col("run_date"), F.col("timestamp"))
     whole_hour = secs % F.lit(3_600_000_000) == 0
     inner = (secs > 0) & (secs < F.lit(24 * 3_600_000_000))

@@ -93,13 +93,11 @@ def test_constant_field_stays_constant(spark):
     assert vals and all(math.isclose(v, 4.0, abs_tol=1e-9) for v in vals)
 
 
-def test_fine_grid_path_without_broadcast_gives_same_grid(spark, monkeypatch):
+def test_fine_grid_path_without_broadcast_gives_same_grid(spark):
     rows = _stations(seed=5, n=30)
     df = spark.createDataFrame(rows, "date date, latitude double, longitude double, t double")
     small, _ = kriging.ordinary_kriging(df, "t", BOX, 0.25, 0.5)
     a = {(r.date, r.latitude, r.longitude): (r.t, r.n_stations) for r in small.collect()}
-    monkeypatch.setattr(kriging, "MAX_BROADCAST_PROBES", 0)
-    # with size-based broadcasting off, only an explicit hint could broadcast
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         joined, _ = kriging.ordinary_kriging(df, "t", BOX, 0.25, 0.5)

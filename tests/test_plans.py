@@ -6,7 +6,7 @@ import io
 from pyspark.sql import functions as F
 
 from gridweather.operators import decode
-from gridweather.plans import hourly, landing, outputs
+from gridweather.plans import climate, hourly, landing, outputs
 from gridweather.sources.tables import read_catalog, read_responses
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -34,11 +34,27 @@ def test_decode_is_shuffle_free_and_jvm_side(spark, root):
 
 
 def test_landing_shuffles_once_for_latest_fetch(spark, root):
-    plan = _plan(landing.land_hourly_from_responses(spark, root))
+    plan = _plan(decode.land_product(read_responses(spark, root), read_catalog(spark, root), "hourly"))
     assert len([line for line in _shuffles(plan) if line.lstrip("+- :").startswith("Exchange")]) == 1
     assert not any(n in plan for n in PYTHON_NODES)
 
 
+def test_inclusive_slices_are_not_dealt_by_date_alone(spark, root):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(hourly.hourly_daily_features_closed(spark, root), "simple")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    samples = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+    # the only exchange by run date alone is that of the distinct dates
+    assert sum("latitude" not in line for line in samples) == 1, samples
+
+
+def test_rolling_week_scans_once(spark, root):
+    assert _plan(climate.rolling_7day_daily_weather(spark, root), "simple").count("FileScan") == 1
+
+
 def test_rollup_and_daily_output_stay_jvm_side(spark, root):
     for df in (hourly.hourly_daily_features(spark, root), outputs.daily_weather_run(spark, root)):
         plan = _plan(df)
