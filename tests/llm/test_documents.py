@@ -86,8 +86,34 @@ def test_shared_passages_go_and_the_rest_stays(spark):
         assert found[k]["text"] == "\n".join(own[k]) and found[k]["gone"] == 1
     assert found[2]["text"] == texts[2] and found[20]["text"] is None and found[21]["text"] == ""
     assert found[10]["text"] == texts[10]
-    left = found[11]["text"].split("\n")
-    assert left[:1] == ["start"] and len(left) < 12, "a shifted passage is found but for its ends"
+    assert found[11]["text"] == "start\nmore", "a shifted passage is found up to its ends"
+
+
+def test_every_shared_passage_of_enough_words_goes(spark):
+    rng = random.Random(9)
+    texts, own = {}, {}
+    for k in range(0, 120, 2):
+        shared = [words(rng, rng.randint(13, 30)) for _ in range(rng.choice([4, 6, 10]))] + [words(rng, 3)]
+        for doc in (k, k + 1):
+            before, after = ([words(rng, rng.randint(5, 40)) for _ in range(rng.randint(0, 5))] for _ in range(2))
+            texts[doc], own[doc] = "\n".join([*before, *shared, *after]), "\n".join([*before, *after])
+    found = {r["doc_id"]: r["text"] for r in remove_repeated_lines(spark.createDataFrame([*texts.items()], DOC).repartition(4)).collect()}
+    assert found == {k: own[k] if k % 2 else texts[k] for k in texts}
+
+
+def test_short_passages_go_whole_and_a_repeated_line_stays_once(spark):
+    rng = random.Random(10)
+    texts = {}
+    for k in range(0, 200, 2):
+        shared = [words(rng, 4) for _ in range(9)]
+        for doc in (k, k + 1):
+            texts[doc] = "\n".join([words(rng, 5), *shared, words(rng, 5)])
+    line = words(rng, 30)
+    texts[500] = "\n".join([line] * 9)
+    found = {r["doc_id"]: r["text"] for r in remove_repeated_lines(spark.createDataFrame([*texts.items()], DOC)).collect()}
+    left = [found[k].count("\n") + 1 for k in range(1, 200, 2)]
+    assert set(left) <= {2, 11} and left.count(2) > 60, "all of a passage goes, or nothing where no chunk lies in it"
+    assert found[500] == f"{line}\n{line}", "the first copy stays whole"
 
 
 def test_equal_rows_are_one_document(spark):
