@@ -72,25 +72,31 @@ class LanguageModel:
     script: np.ndarray  # scripts + 1 x languages, 0 or a large negative number
     switch_penalty: float = SWITCH_PENALTY
 
-    def label(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, float]]:
-        """For each text: start and end of its words, the number of each word's language, and how sure the labels are (0 to 1)."""
+    def label(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, float, float]]:
+        """For each text: start and end of its words, the number of each word's language, how sure the labels are, and how well they fit (both 0 to 1).
+
+        A word fits if its trigrams are likelier in its language than by chance; the share of letters in such words counts.
+        """
         script, gram, start, end = _points(texts)
         sizes = np.array([len(t or "") for t in texts], np.int64)
         first = 1 + np.concatenate([[0], np.cumsum(sizes + 1)])
         word = np.searchsorted(start, first)
         if not len(start):
             for _ in texts:
-                yield start, end, start, 0.0
+                yield start, end, start, 0.0, 0.0
             return
         total = np.concatenate([np.zeros((1, len(self.langs))), np.cumsum(self.gram[gram] * (script > 0)[:, None], axis=0, dtype=np.float64)])
-        score = total[end] - total[start] + self.script[script[start]]
+        likely = total[end] - total[start]
+        score = likely + self.script[script[start]]
         label = self._viterbi(score, word)
         chance = np.exp(np.clip(score - score.max(1, keepdims=True), -50, 0) / np.maximum(1, end - start)[:, None] ** 0.5)
         sure = chance[np.arange(len(label)), label] / chance.sum(1) * (script[start] > 0)
+        fits = likely[np.arange(len(label)), label] > -np.log(BUCKETS) * (end - start)
         for k, at in enumerate(first[:-1]):
             mine = slice(word[k], word[k + 1])
             length = (end[mine] - start[mine]).astype(float)
-            yield start[mine] - at, end[mine] - at, label[mine], float((sure[mine] * length).sum() / max(1.0, length.sum()))
+            share = lambda x: float((x[mine] * length).sum() / max(1.0, length.sum()))
+            yield start[mine] - at, end[mine] - at, label[mine], share(sure), share(fits)
 
     def _viterbi(self, score: np.ndarray, word: np.ndarray) -> np.ndarray:
         """The best language of each word; all texts advance together, the longest first."""
@@ -151,11 +157,12 @@ def fit_languages(docs: DataFrame, switch_penalty: float = SWITCH_PENALTY) -> La
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep``, lang_pred, score and spans for each row of ``docs``, repeated rows included.
+    """The columns ``keep``, lang_pred, score, fit and spans for each row of ``docs``, repeated rows included.
 
     lang_pred is the language that labels most letters, ``und`` for a null text
     or one without letters. score is the mean certainty of the words' labels,
-    times the share of letters in lang_pred: from 0 to 1. spans are the longest
+    times the share of letters in lang_pred: from 0 to 1. fit is the share of
+    letters in words that fit their own label, whatever other words are. spans are the longest
     runs of words in one language (start, end, lang), in code points.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -164,8 +171,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: tuple[str, .
         model = shared.value
         spans_of = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())]))
         for batch in slices(batches, 2_000_000):
-            langs, scores, spans = [], [], []
-            for start, end, lang, sure in model.label(batch.column("text").to_pylist()):
+            langs, scores, fits, spans = [], [], [], []
+            for start, end, lang, sure, fit in model.label(batch.column("text").to_pylist()):
+                fits.append(fit)
                 if not len(start):
                     langs.append("und"), scores.append(0.0), spans.append([])
                     continue
@@ -176,18 +184,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: tuple[str, .
                 langs.append(model.langs[top])
                 scores.append(min(1.0, sure * letters[top] / letters.sum()))
                 spans.append([{"start": a, "end": b, "lang": model.langs[x]} for a, b, x in zip(start[cut].tolist(), stop.tolist(), lang[cut].tolist(), strict=True)])
-            columns = [*(batch.column(c) for c in keep), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(spans, spans_of)]
-            yield pa.record_batch(columns, [*keep, "lang_pred", "score", "spans"])
+            columns = [*(batch.column(c) for c in keep), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(fits, pa.float64()), pa.array(spans, spans_of)]
+            yield pa.record_batch(columns, [*keep, "lang_pred", "score", "fit", "spans"])
 
     read = [*keep, *(["text"] if "text" not in keep else [])]
-    schema = StructType([*(docs.schema[c] for c in keep), *StructType.fromDDL("lang_pred string, score double, spans array<struct<start:int,end:int,lang:string>>").fields])
+    schema = StructType([*(docs.schema[c] for c in keep), *StructType.fromDDL("lang_pred string, score double, fit double, spans array<struct<start:int,end:int,lang:string>>").fields])
     return docs.select(*read).mapInArrow(label, schema)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.3) -> DataFrame:
-    """Rows of ``docs`` whose text has a language with a score of ``least`` or more, with that in lang; columns stay as they are.
+    """Rows of ``docs`` whose text is in known languages, one or several, with the main one in lang; columns stay as they are.
+
+    Of its letters, a share of ``least`` or more must be in words that fit their own language.
     """
     apart = lambda c: c if c == "text" else f"own_{c}"  # from the columns that the model adds
     found = identify_languages(docs.select(*[F.col(c).alias(apart(c)) for c in docs.columns]), model, tuple(map(apart, docs.columns)))
-    sure = found.where((F.col("lang_pred") != "und") & (F.col("score") >= least))
+    sure = found.where((F.col("lang_pred") != "und") & (F.col("fit") >= least))
     return sure.select(*[F.col("lang_pred" if c == "lang" else apart(c)).alias(c) for c in docs.columns])

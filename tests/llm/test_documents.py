@@ -154,6 +154,17 @@ def test_documents_without_a_language_go(spark):
     assert kept.columns == docs.columns and sorted(kept.collect()) == sorted(rows[:9])
 
 
+def test_clean_texts_in_several_languages_stay(spark):
+    rng = random.Random(11)
+    letters = {"a": "aeionrst", "b": "bdgklmuz", "c": "абвгдежз", "d": "ийклмноп", "e": "cfhjpqvw"}
+    labelled = [(100 + k, made_up(rng, letters[lang], 80), lang) for k in range(40) for lang in letters]
+    model = fit_languages(spark.createDataFrame(labelled, DOC + ", lang string"))
+    mixed = [(n, "\n".join(made_up(rng, letters[lang], 40) for lang in list(letters)[:n]), None) for n in (2, 3, 4, 5)]
+    foreign = (9, made_up(rng, "αβγδεζηθ", 90), None)
+    kept = keep_identified(spark.createDataFrame([*mixed, foreign], DOC + ", lang string"), model)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [2, 3, 4, 5]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOC + ", lang string")
     assert jaccard_components(none).isEmpty() and remove_repeated_lines(none).isEmpty()
