@@ -3,7 +3,8 @@
 A byte-pair vocabulary holds what often occurs in texts, so a token of prose or
 of a name covers several characters, and one of a random key hardly more than
 one. Long strings with few characters for each token are reported unless they
-are digests of a known length or identifiers made of words and numbers.
+are UUIDs or digests of a known length. Where letters and digits stand apart, as
+in identifiers and dates, only the letters count.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ UUID = re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MIN_CHARS = 16
 CHARS_PER_TOKEN = 1.9
+#: For lower-case letters alone: 99 in 100 random strings have fewer, nearly all words and names have more.
+LETTERS_PER_TOKEN = 2.1
 
 _RUN = np.isin(np.arange(256), np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", np.uint8))
 #: One of these is in every text that has an assignment.
@@ -50,17 +53,18 @@ def _vocabulary(path: str):
 
 
 def is_identifier(text: str) -> bool:
-    """Whether a string is a UUID, or made of words and numbers of three characters or more on average, letters and digits apart."""
-    if UUID.fullmatch(text):
-        return True
+    """Whether a string has the form of an identifier: runs of letters and of digits apart, of three characters or more on average."""
     parts = _WORDS.findall(text)
     mixed = any(re.search("[0-9]", x) and re.search("[A-Za-z]", x) for x in re.split(r"[+/_=-]+", text))
     return not mixed and sum(map(len, parts)) >= 3 * len(parts)
 
 
 def is_random(text: str, vocabulary) -> bool:
-    if re.fullmatch("[0-9a-f]+|[0-9A-F]+", text) and len(text) in DIGESTS or is_identifier(text):
+    if re.fullmatch("[0-9a-f]+|[0-9A-F]+", text) and len(text) in DIGESTS or UUID.fullmatch(text):
         return False
+    if is_identifier(text):
+        words = [x.lower() for x in _WORDS.findall(text) if x.isalpha()]
+        return sum(map(len, words)) < LETTERS_PER_TOKEN * sum(len(vocabulary.encode_ordinary(f" {x}")) for x in words)
     return len(text) < CHARS_PER_TOKEN * len(vocabulary.encode_ordinary(text))
 
 
@@ -69,11 +73,16 @@ def _in_text(text: str) -> list[tuple[int, int, int]]:
     return [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
 
 
-def _in_run(run: str, at: int, vocabulary) -> list[tuple[int, int, int]]:
-    """Spans in a run of letters, digits and ``+/_=-`` that begins at ``at``."""
+def _in_run(run: str, at: int, assigned: list[tuple[int, int, int]], vocabulary) -> list[tuple[int, int, int]]:
+    """Spans in a run of letters, digits and ``+/_=-`` that begins at ``at``; what lies outside known ones and ``assigned`` is tested for random strings."""
     known = [(m.start() + at, 1, m.end() + at) for m in ACCESS.finditer(run) if m.end() - m.start() >= 18]
     known += [(m.start() + at, 2, m.end() + at) for m in HEX.finditer(run) if m.end() - m.start() >= 16]
-    return known or ([(at, 3, at + len(run))] if is_random(run, vocabulary) else [])
+    found, begin, last = list(known), at, at + len(run)
+    for a, _, b in [*sorted(s for s in [*known, *assigned] if s[0] < last and s[2] > at), (last, 3, last)]:
+        if a - begin >= MIN_CHARS and is_random(run[begin - at : a - at], vocabulary):
+            found.append((begin, 3, a))
+        begin = max(begin, b)
+    return found
 
 
 def spans_of(column: pa.Array, vocabulary) -> Iterator[list[tuple[int, int, int]]]:
@@ -92,8 +101,7 @@ def spans_of(column: pa.Array, vocabulary) -> Iterator[list[tuple[int, int, int]
         found = _in_text(text) if any(hint in lower for hint in _HINTS) else []
         assigned = list(found)
         for a, b in zip(start[first[k] : first[k + 1]].tolist(), end[first[k] : first[k + 1]].tolist(), strict=True):
-            spans = _in_run(raw[a:b].tobytes().decode(), int(points[a] - points[texts[k]]), vocabulary)
-            found += [s for s in spans if KINDS[s[1]] != "random" or not any(x[0] < s[2] and s[0] < x[2] for x in assigned)]
+            found += _in_run(raw[a:b].tobytes().decode(), int(points[a] - points[texts[k]]), assigned, vocabulary)
         yield sorted(found)
 
 

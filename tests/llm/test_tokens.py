@@ -90,6 +90,16 @@ def test_secrets_by_pattern_and_by_tokens(spark):
     assert clean == {**dict(enumerate(texts)), 0: "é [secret]\" end", 1: "id [secret].", 2: "sha [secret]", 8: "[secret]\n" * 3}
 
 
+@needs_files
+def test_random_letters_and_keys_beside_known_spans(spark):
+    # credentials made up for this test
+    access, key = "AKIA" + "Z7" * 8, "q9Xv2LbT7mKc4RzW1pYd8N"
+    texts = ["qzxkvjwpfhbntmrd", "kqzv-xjwp-mnbt-rfhg", f"{access}/{key}", f"{key}/token={key}", "QZXKVJWPFHBNTMRD", "internationalization", "src/main/java/org/apache", "MAX_BROADCAST_PROBES", "4000-1234-5678-9010"]
+    vocabulary = file("byte_bpe_50k.tiktoken")
+    clean = secret_scan.redact_secrets(spark.createDataFrame(enumerate(texts), DOC), vocabulary).collect()
+    assert {r["doc_id"]: r["text"] for r in clean} == {**dict(enumerate(texts)), 0: "[secret]", 1: "[secret]", 2: "[secret][secret]", 3: "[secret][secret]", 4: "[secret]"}
+
+
 @needs_files
 def test_sentencepiece_ids_and_texts(spark):
     import sentencepiece
