@@ -18,6 +18,7 @@ from gridweather.llm.near_vectors import near_duplicate_vectors
 from gridweather.llm.neighbour_graph import nearest_neighbours
 from gridweather.llm.packing import pack_documents
 from gridweather.llm.pieces import decode_pieces, encode_pieces
+from gridweather.llm.quality_rules import judge_quality
 from gridweather.llm.secret_scan import secret_report
 
 
@@ -75,3 +76,8 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """For every fiftieth vector, the five nearest of all others."""
     vectors = table(spark, root, "embeddings")
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Length, symbol, stop-word and repetition counts of every document, and whether it meets all quality rules."""
+    return judge_quality(table(spark, root, "documents"))
