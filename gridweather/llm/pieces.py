@@ -2,7 +2,7 @@
 
 Texts are cut into words that begin with the space mark. The distinct words of a
 batch are sorted, which is the order in which a depth-first walk meets them in a
-trie, and a forward pass runs over each: for every prefix it keeps the last piece
+trie, and a forward pass runs over each that no earlier batch had: for every prefix it keeps the last piece
 of that prefix's best segmentation. Words that share a prefix share the pass up
 to there.
 
@@ -26,8 +26,8 @@ from gridweather.llm.batches import slices
 from gridweather.llm.tokens import distinct_words, spread, text_bytes
 
 SPACE = "▁"
-#: Pairs of pieces that a task remembers; then it starts over.
-REMEMBERED = 500_000
+#: Words, and pairs of pieces, that a worker remembers; then it starts over.
+REMEMBERED = 400_000
 
 
 class PieceModel:
@@ -44,7 +44,11 @@ class PieceModel:
         self.ids = {self.pieces[i]: i for i in numbers if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
         self.score = {piece: model.get_score(i) for piece, i in self.ids.items()}
         self.endings = {piece[k:] for piece in self.ids for k in range(len(piece))}
+        joined = {c for piece in self.ids if len(piece) > 1 for c in piece}
+        #: ASCII characters, such as the line feed, that no piece joins to others.
+        self.alone = np.array([b < 128 and b != 32 and chr(b) not in joined for b in range(256)])
         self.follows: dict[tuple[str, str], bool] = {}
+        self.known: dict[str, bytes] = {}
 
     def merge(self, text: str) -> list[str]:
         """Pieces of a short text by merging neighbours, the best score first and of equals the leftmost."""
@@ -94,21 +98,29 @@ class PieceModel:
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a column one after another, and where each text's ids begin and the last end."""
-        texts = pc.fill_null(column.cast(pa.large_string()), "")
+        texts = pc.replace_substring(pc.fill_null(column.cast(pa.large_string()), ""), SPACE, " ")  # the model takes the mark for a space
         marked = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), texts, pa.scalar("", pa.large_string())))
         raw, at = text_bytes(marked)
-        space = raw == 32
-        words, word, first = distinct_words(raw, at, space & ~np.concatenate([[False], space[:-1]]))
-        words = [w.replace(" ", SPACE) for w in words]
-        order = sorted(range(len(words)), key=words.__getitem__)
-        ids: list[list[int]] = [[]] * len(words)
-        for k, found in zip(order, self.segment([words[k] for k in order]), strict=True):
-            ids[k] = [i for p in found for i in ([self.ids[p]] if p in self.ids else [self.bytes[b] for b in p.encode()])]
-        sizes = np.array([len(x) for x in ids], np.int64)
-        flat = np.fromiter((i for x in ids for i in x), np.int32, sizes.sum())
-        out, end = spread(flat, np.concatenate([[0], np.cumsum(sizes)]), word)
+        space, alone = raw == 32, self.alone[raw]
+        cut = space | alone
+        cut[1:] = (cut[1:] & ~(space[1:] & space[:-1])) | alone[:-1]
+        words, word, first = distinct_words(raw, at, cut)
+        found = self.ids_of(words)
+        flat, at = np.frombuffer(b"".join(found), np.int32), np.concatenate([[0], np.cumsum([len(x) // 4 for x in found])])
+        out, end = spread(flat, at, word)
         return out, end[first]
 
+    def ids_of(self, words: list[str]) -> list[bytes]:
+        """The ids of each of the distinct ``words`` as 32-bit numbers; only words that the worker doesn't remember are segmented."""
+        new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known, new = {}, words
+        marked = sorted((w.replace(" ", SPACE), w) for w in new)
+        for (_, word), found in zip(marked, self.segment([m for m, _ in marked]), strict=True):
+            ids = [i for p in found for i in ([self.ids[p]] if p in self.ids else [self.bytes[b] for b in p.encode()])]
+            self.known[word] = np.array(ids, np.int32).tobytes()
+        return [self.known[w] for w in words]
+
     def decode(self, ids: np.ndarray) -> str:
         """The text that ids stand for, without the space in front; control ids are empty."""
         return b"".join([self._value(i) for i in ids.tolist()]).decode("utf-8", "replace").removeprefix(" ")

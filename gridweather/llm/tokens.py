@@ -43,44 +43,74 @@ def spread(ids: np.ndarray, at: np.ndarray, word: np.ndarray) -> tuple[np.ndarra
     return ids[np.repeat(at[word] - end[:-1], size) + np.arange(end[-1])], end
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use the cores
-    from tokenizers import Tokenizer
+_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
+#: Words whose ids a worker remembers; then it starts over. They take about 100 MB.
+REMEMBERED = 400_000
+
+
+class _Encoder:
+    """A tokenizer, and the ids of words that it has met, kept for as long as the worker lives."""
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use the cores
+        from tokenizers import Tokenizer
+
+        self.own = Tokenizer.from_file(path)
+        special = "".join(token.content for token in self.own.get_added_tokens_decoder().values())
+        #: ASCII marks that no letter joins: not the apostrophe of a contraction, and none of a special token.
+        self.mark = np.array([33 <= b < 127 and not chr(b).isalnum() and chr(b) not in "'" + special for b in range(256)])
+        self.own.add_special_tokens([_BETWEEN])
+        self.between = self.own.token_to_id(_BETWEEN)
+        self.known: dict[str, bytes] = {}
+
+    def cuts(self, raw: np.ndarray) -> np.ndarray:
+        """True where a word certainly begins: at a space or line feed between two other characters, and between letters and marks."""
+        cut = np.zeros(len(raw), bool)
+        before = ~_SPACE[raw[:-2]] & (raw[:-2] < 128)
+        before[1:] |= raw[:-3] == 0xC3  # a Latin letter of two bytes
+        cut[1:-1] = (raw[1:-1] == 32) & before & ~_SPACE[raw[2:]] & ~_WIDE[raw[2:]]
+        letter, mark = _LETTER[raw], self.mark[raw]
+        cut[1:] |= (letter[1:] & mark[:-1]) | (mark[1:] & letter[:-1])
+        plain = letter | mark
+        line = (raw[1:-1] == 10) & plain[:-2] & plain[2:]
+        cut[1:-1] |= line
+        cut[2:] |= line
+        return cut
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each of the distinct ``words`` as unsigned 32-bit numbers."""
+        new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known, new = {}, words
+        for k in range(0, len(new), 1000):  # what encoding returns takes much memory, so a part at a time
+            group = new[k : k + 1000]
+            got = np.array(self.own.encode_batch_fast([_BETWEEN.join(group)], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.flatnonzero(got == self.between)
+            if len(ends) == len(group) - 1:
+                ids, ends = got.tobytes(), [*(4 * ends).tolist(), 4 * len(got)]
+                self.known.update(zip(group, (ids[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends, strict=False)), strict=True))
+            else:
+                self.known.update((w, np.array(self.own.encode(w, add_special_tokens=False).ids, np.uint32).tobytes()) for w in group)
+        return [self.known[w] for w in words]
+
 
-    own = Tokenizer.from_file(path)
-    own.add_special_tokens([_BETWEEN])
-    return own, own.token_to_id(_BETWEEN)
+@lru_cache(maxsize=2)
+def _encoder(path: str) -> _Encoder:
+    return _Encoder(path)
 
 
 def encode_texts(column: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts of a column one after another, and where each text's ids begin and the last end.
 
     The same ids as those of ``Tokenizer.encode`` without special tokens, for a
-    byte-level vocabulary that splits at white space: a space between two other
-    characters always begins a new word.
+    byte-level vocabulary that splits at white space and between letters and marks.
     """
-    own, between = _tokenizer(path)
+    encoder = _encoder(path)
     raw, texts = text_bytes(column)
     if not len(raw):
         return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
-    cut = np.zeros(len(raw), bool)
-    before = ~_SPACE[raw[:-2]] & (raw[:-2] < 128)
-    before[1:] |= raw[:-3] == 0xC3  # a Latin letter of two bytes
-    cut[1:-1] = (raw[1:-1] == 32) & before & ~_SPACE[raw[2:]] & ~_WIDE[raw[2:]]
-    words, word, first = distinct_words(raw, texts, cut)
-    ids, sizes = [], []
-    for k in range(0, len(words), 1000):  # what encoding returns takes much memory, so a part at a time
-        group = words[k : k + 1000]
-        got = np.array(own.encode_batch_fast([_BETWEEN.join(group)], add_special_tokens=False)[0].ids, np.uint32)
-        ends = np.flatnonzero(got == between)
-        if len(ends) == len(group) - 1:
-            sizes.append(np.diff(np.concatenate([[-1], ends, [len(got)]])) - 1)
-            ids.append(got[got != between])
-        else:
-            each = [own.encode(w, add_special_tokens=False).ids for w in group]
-            sizes.append(np.array([len(x) for x in each]))
-            ids.append(np.array([i for x in each for i in x], np.uint32))
-    at = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
-    flat, end = spread(np.concatenate(ids), at, word)
+    words, word, first = distinct_words(raw, texts, encoder.cuts(raw))
+    found = encoder.encode(words)
+    at = np.concatenate([[0], np.cumsum([len(ids) // 4 for ids in found])])
+    flat, end = spread(np.frombuffer(b"".join(found), np.uint32), at, word)
     return flat, end[first]

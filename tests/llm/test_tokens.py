@@ -14,7 +14,7 @@ from gridweather.llm.urls import Rule, fit_url_model, judge_urls
 FILES = os.environ.get("TOKENIZER_DIR", "")
 needs_files = pytest.mark.skipif(not FILES, reason="TOKENIZER_DIR names no folder of tokenizers")
 DOC = "doc_id long, text string"
-TEXTS = ["", None, " ", "a", "  two  spaces ", "line\n\n  next\t tab", "naïve é à b 日本語 😀 x", "a  b 　c", "<|endoftext|> x <|end|>", "don't 12345 ...!!", "word " * 5000, "x" * 3000, "\0 zero"]
+TEXTS = ["▁ a  ▁b", "say.\nThen (x) 'quoted's", "", None, " ", "a", "  two  spaces ", "line\n\n  next\t tab", "naïve é à b 日本語 😀 x", "a  b 　c", "<|endoftext|> x <|end|>", "don't 12345 ...!!", "word " * 5000, "x" * 3000, "\0 zero"]
 
 
 def file(name):
