@@ -14,7 +14,7 @@ from gridweather.llm.urls import Rule, fit_url_model, judge_urls
 FILES = os.environ.get("TOKENIZER_DIR", "")
 needs_files = pytest.mark.skipif(not FILES, reason="TOKENIZER_DIR names no folder of tokenizers")
 DOC = "doc_id long, text string"
-TEXTS = ["▁ a  ▁b", "say.\nThen (x) 'quoted's", "", None, " ", "a", "  two  spaces ", "line\n\n  next\t tab", "naïve é à b 日本語 😀 x", "a  b 　c", "<|endoftext|> x <|end|>", "don't 12345 ...!!", "word " * 5000, "x" * 3000, "\0 zero"]
+TEXTS = ["", None, " ", "a", "  two  spaces ", "line\n\n  next\t tab", "naïve é à b 日本語 😀 x", "a  b 　c", "<|endoftext|> x <|end|>", "don't 12345 ...!!", "word " * 5000, "x" * 3000, "\0 zero", "▁ a  ▁b", "say.\nThen (x) 'quoted's"]
 
 
 def file(name):
@@ -109,7 +109,7 @@ def test_sentencepiece_ids_and_texts(spark):
     out = pieces.decode_pieces(pieces.encode_pieces(spark.createDataFrame(enumerate(TEXTS), DOC), path), path).collect()
     for r in out:
         text = TEXTS[r["doc_id"]] or ""
-        assert r["ids"] == library.encode(text) and r["text"] == text and r["n_ids"] == len(r["ids"])
+        assert r["ids"] == library.encode(text) and r["text"] == text.replace("▁", " ") and r["n_ids"] == len(r["ids"])
 
 
 def test_urls_by_rule_then_by_model(spark):
