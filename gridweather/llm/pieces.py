@@ -106,7 +106,7 @@ class PieceModel:
         cut[1:] = (cut[1:] & ~(space[1:] & space[:-1])) | alone[:-1]
         words, word, first = distinct_words(raw, at, cut)
         found = self.ids_of(words)
-        flat, at = np.frombuffer(b"".join(found), np.int32), np.concatenate([[0], np.cumsum([len(x) // 4 for x in found])])
+        flat, at = np.frombuffer(b"".join(found), np.int32), np.cumsum([0, *(len(x) // 4 for x in found)])
         out, end = spread(flat, at, word)
         return out, end[first]
 

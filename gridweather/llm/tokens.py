@@ -111,6 +111,6 @@ def encode_texts(column: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
     words, word, first = distinct_words(raw, texts, encoder.cuts(raw))
     found = encoder.encode(words)
-    at = np.concatenate([[0], np.cumsum([len(ids) // 4 for ids in found])])
+    at = np.cumsum([0, *(len(ids) // 4 for ids in found)])
     flat, end = spread(np.frombuffer(b"".join(found), np.uint32), at, word)
     return flat, end[first]
