@@ -24,8 +24,8 @@ from gridweather.operators.rollup import (
     merge_partials,
     partial_daily_agg,
 )
-from gridweather.session import output_root, scratch_dir
-from gridweather.sinks.tables import merge_into, replace_partitions, stored
+from gridweather.session import output_root, table_of
+from gridweather.sinks.tables import merge_into, partition_values, read_merged, replace_partitions, stored
 from gridweather.sources.tables import read_product
 
 HOURLY = PRODUCTS["hourly"]
@@ -50,14 +50,22 @@ def merge_rows(target: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_by_key(rows)
 
 
+def upsert_landings(landings: DataFrame, target: str) -> DataFrame:
+    """Merge landings into the table ``target``, one run date after the other, and return the table.
+
+    The landings are dealt by run date once, so each merge reads its own rows. A
+    stopped job can be run again on the same target: what it had merged stays, and
+    merging that again changes nothing.
+    """
+    landed = stored(landings.withColumn("date", utc_date("timestamp")), "landings", "run_date")
+    for run_date in sorted(partition_values(landed, "run_date")):
+        merge_into(landed.where(F.col("run_date") == F.lit(run_date)), target, "date")
+    return read_merged(landed.sparkSession, target, landed.schema, "date").select(*landings.columns)
+
+
 def upsert_daily_observations(spark: SparkSession, root: str) -> DataFrame:
-    """A new daily table after merging the landings of each run date in order (NaN kept)."""
-    daily = read_product(spark, root, "daily")
-    target = scratch_dir(spark, "daily-observations")
-    landed = daily.withColumn("date", utc_date("timestamp"))
-    for (run_date,) in daily.select("run_date").distinct().orderBy("run_date").collect():
-        merge_into(landed.where(F.col("run_date").eqNullSafe(F.lit(run_date))), target, "date")
-    return spark.read.schema(landed.schema).parquet(target).select(*daily.columns)
+    """The table of current daily observations, after merging all landings under ``root`` in order (NaN kept)."""
+    return upsert_landings(read_product(spark, root, "daily"), table_of(spark, root, "obs_daily"))
 
 
 def hourly_daily_features(spark: SparkSession, root: str) -> DataFrame:

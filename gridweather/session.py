@@ -8,6 +8,7 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,3 +42,8 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 def output_root(spark: SparkSession) -> str:
     """Where published outputs go: ``gridweather.output.root`` or a folder under the work root."""
     return spark.conf.get(OUTPUT_ROOT_CONF, None) or f"{work_root(spark)}/gridweather/published"
+
+
+def table_of(spark: SparkSession, source: str, name: str) -> str:
+    """The fixed folder of a table that jobs keep from the landed data in ``source``; another source has its own."""
+    return f"{output_root(spark)}/tables/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}/{name}"
