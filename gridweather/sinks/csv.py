@@ -34,6 +34,13 @@ def write_partitioned_csv(df: DataFrame, path: str, partition_col: str = "run_da
     _write(df.hint("rebalance", partition_col), path, partition_col)
 
 
+def clear_partitions(like: DataFrame, path: str, partition_col: str, values: list) -> None:
+    """Leave only a header in those partitions of a dataset; for values whose rows have all gone."""
+    for value in values:
+        empty = like.drop(partition_col).limit(0).coalesce(1)
+        empty.write.mode("overwrite").option("header", True).csv(f"{path.rstrip('/')}/{partition_col}={value}")
+
+
 def _write(df: DataFrame, path: str, partition_col: str) -> None:
     (
         df.write.mode("overwrite")

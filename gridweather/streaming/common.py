@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,6 +29,19 @@ def read_epochs(spark: SparkSession, target: str, schema: T.StructType) -> DataF
     return spark.read.schema(full).parquet(target)
 
 
+def last_state(spark: SparkSession, target: str, schema: T.StructType, before: int | None = None) -> Row | None:
+    """The one row of the last epoch written to ``target``, or of the last one before ``before``; None if there is none."""
+    try:
+        epochs = read_epochs(spark, target, schema)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    if before is not None:
+        epochs = epochs.where(F.col("epoch") < before)
+    return epochs.orderBy(F.desc("epoch")).first()
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait until an ``availableNow`` query has processed everything, then surface errors."""
     query.awaitTermination()

@@ -6,21 +6,21 @@ time is below that watermark. The running maximum is carried between
 micro-batches in a one-row state table per epoch, so the report does not
 depend on batching and survives restarts.
 
-Within a batch, rows are bucketed by landing second: the running maximum
-of earlier buckets is a window over the bucket maxima (one row per second of
-landing), and only rows landed within the same second are ordered together.
+Within a batch, the running maximum comes from three levels: earlier days of
+landing, earlier seconds of the day, and earlier landings of the second. Each level
+is a window over one row for each day, second or landing, so only the days of a
+batch pass through one task together.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gridweather.functions.time import MICROS_PER_SECOND, epoch_micros
-from gridweather.streaming.common import epoch_path, read_epochs, write_epoch
+from gridweather.streaming.common import epoch_path, last_state, read_epochs, write_epoch
 
 #: Of all rows so far: the last landed_at, the latest sample time, and the latest one that landed before that.
 STATE_SCHEMA = T.StructType([T.StructField(c, T.TimestampNTZType()) for c in ("last_landed", "max_ts", "max_before")])
@@ -35,39 +35,19 @@ def too_late(batch: DataFrame, carried: tuple | None, delay: str = "72 hours") -
     same watermark whether or not they come in one batch.
     """
     rows = batch.select("obs_id", "timestamp", "latitude", "longitude", "run_date", "landed_at").dropDuplicates()
-    bucket = F.floor(epoch_micros("landed_at") / F.lit(MICROS_PER_SECOND))
-    b = rows.withColumn("_bucket", bucket)
-    per_bucket = b.groupBy("_bucket").agg(F.max("timestamp").alias("_bmax"))
-    prior = per_bucket.select(
-        "_bucket", F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_before")
-    )
-    per_landing = b.groupBy("_bucket", "landed_at").agg(F.max("timestamp").alias("_lmax"))
-    within = per_landing.select(
-        "_bucket",
-        "landed_at",
-        F.max("_lmax")
-        .over(Window.partitionBy("_bucket").orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_within"),
-    )
-    j = b.join(prior, "_bucket").join(within, ["_bucket", "landed_at"])
+    rows = rows.withColumn("_day", F.to_date("landed_at")).withColumn("_second", F.floor(epoch_micros("landed_at") / F.lit(MICROS_PER_SECOND)))
+    levels = [["_day"], ["_day", "_second"], ["_day", "_second", "landed_at"]]
+    j = rows
+    for level, (*within, own) in enumerate(levels):
+        latest = rows.groupBy(*within, own).agg(F.max("timestamp").alias("_latest"))
+        earlier = Window.partitionBy(*within).orderBy(own).rowsBetween(Window.unboundedPreceding, -1)
+        j = j.join(latest.select(*within, own, F.max("_latest").over(earlier).alias(f"_earlier{level}")), [*within, own])
     last, latest, before = (F.lit(x).cast("timestamp_ntz") for x in carried or (None, None, None))
-    seen = F.greatest(F.when(F.col("landed_at") > last, latest).otherwise(before), F.col("_before"), F.col("_within"))
+    seen = F.greatest(F.when(F.col("landed_at") > last, latest).otherwise(before), *[F.col(f"_earlier{level}") for level in range(len(levels))])
     out = j.withColumn("watermark", seen - F.expr(f"INTERVAL {delay}"))
     return out.where(F.col("watermark").isNotNull() & (F.col("timestamp") < F.col("watermark"))).select(*REPORT_COLUMNS)
 
 
-def _carried(spark: SparkSession, state: str, epoch_id: int) -> tuple | None:
-    """What the epoch before left; None before the first batch wrote state."""
-    try:
-        earlier = read_epochs(spark, state, STATE_SCHEMA).where(F.col("epoch") < epoch_id)
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-    row = earlier.orderBy(F.desc("epoch")).select("last_landed", "max_ts", "max_before").first()
-    return tuple(row) if row else None
-
-
 def _carry_on(batch: DataFrame, carried: tuple | None) -> tuple:
     """``carried`` after one more batch."""
     last, latest, before = carried or (None, None, None)
@@ -83,7 +63,8 @@ def start_late_row_monitor(stream: DataFrame, report: str, state: str, checkpoin
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        prev = _carried(spark, state, epoch_id)
+        last = last_state(spark, state, STATE_SCHEMA, epoch_id)
+        prev = tuple(last[c] for c in STATE_SCHEMA.names) if last else None
         batch = batch.persist()
         try:
             write_epoch(too_late(batch, prev, delay), report, epoch_id)

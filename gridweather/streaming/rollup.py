@@ -1,174 +1,45 @@
-"""Incremental daily rollup of hourly landings with per point-day state.
-
-The state of a point-day is its current samples' contributions only
-(timestamp, landing order, completeness, humidity, wind, vapour pressure),
-not the raw landed rows: repeats are dropped on arrival and a revision
-replaces its sample's contribution, even in a day that is long closed. After
-each update the point-day's features are emitted; the sink keeps the latest
-emission per point-day. State is keyed by point-day, so one key never holds
-more than the day's distinct sample times.
-
-By default every point-day's state is kept, so a revision of any past day is
-applied exactly, and state grows with points x days. ``retain`` bounds it:
-the watermark trails the latest sample time by ``retain``, a point-day's
-state is dropped once the watermark passes the end of its day, and later
-rows of such a closed day are no longer applied.
+"""Incremental daily rollup of hourly landings, with state by UTC date.
+
+The state is a merged table of current samples, partitioned by UTC date: repeats
+and superseded versions aren't kept. A micro-batch is merged into its dates; these
+dates' features are then computed anew from the state and replace the old ones,
+even in a day that is long closed. Other dates are neither read nor written, so a
+batch costs as much after years as on the first day. Both steps can be repeated, so
+a batch that is processed again after a stop changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import datetime as dt
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from gridweather.functions.values import all_present
-from gridweather.functions.weather import utc_date, vapour_pressure
-from gridweather.operators.current import latest_by_key
-from gridweather.operators.rollup import HOURLY_PARAMS
-from gridweather.functions.time import epoch_micros
-from gridweather.streaming.common import read_epochs, write_epoch
-
-FEATURES_SCHEMA = T.StructType(
-    [
-        T.StructField("date", T.DateType()),
-        T.StructField("latitude", T.DoubleType()),
-        T.StructField("longitude", T.DoubleType()),
-        T.StructField("rel_humid_avg", T.DoubleType()),
-        T.StructField("rel_humid_max", T.DoubleType()),
-        T.StructField("rel_humid_min", T.DoubleType()),
-        T.StructField("wind_speed_avg", T.DoubleType()),
-        T.StructField("vapour_press", T.DoubleType()),
-        T.StructField("n_complete", T.LongType()),
-    ]
-)
-
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("ts", T.ArrayType(T.LongType())),
-        T.StructField("landed", T.ArrayType(T.LongType())),
-        T.StructField("obs", T.ArrayType(T.LongType())),
-        T.StructField("complete", T.ArrayType(T.BooleanType())),
-        T.StructField("humid", T.ArrayType(T.DoubleType())),
-        T.StructField("wind", T.ArrayType(T.DoubleType())),
-        T.StructField("vp", T.ArrayType(T.DoubleType())),
-    ]
-)
-
-
-def _round1(x: float) -> float:
-    return float(np.rint(x * 10.0) / 10.0)
-
-
-_EPOCH = dt.date(1970, 1, 1)
-_MS_PER_DAY = 86_400_000
-
-
-def _update(key, batches: Iterator[pd.DataFrame], state: GroupState, evict: bool) -> Iterator[pd.DataFrame]:
-    date, lat, lon = key
-    day_end_ms = ((date - _EPOCH).days + 1) * _MS_PER_DAY
-    if state.hasTimedOut or (evict and day_end_ms <= state.getCurrentWatermarkMs()):
-        if state.exists:
-            state.remove()
-        return
-    cur: dict[int, tuple] = {}
-    if state.exists:
-        ts, landed, obs, complete, humid, wind, vp = state.get
-        for i, t in enumerate(ts):
-            cur[t] = (landed[i], obs[i], complete[i], humid[i], wind[i], vp[i])
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            new = (int(row.landed_us), int(row.obs_id), bool(row.complete), row.humid, row.wind, row.vp)
-            old = cur.get(int(row.ts_us))
-            if old is None or (new[0], new[1]) > (old[0], old[1]):
-                cur[int(row.ts_us)] = new
-    ts = sorted(cur)
-    state.update(
-        (
-            ts,
-            [cur[t][0] for t in ts],
-            [cur[t][1] for t in ts],
-            [cur[t][2] for t in ts],
-            [cur[t][3] for t in ts],
-            [cur[t][4] for t in ts],
-            [cur[t][5] for t in ts],
-        )
-    )
-    if evict:
-        state.setTimeoutTimestamp(day_end_ms)
-    done = [cur[t] for t in ts if cur[t][2]]
-    if done:
-        h = [d[3] for d in done]
-        w = [d[4] for d in done]
-        v = [d[5] for d in done if d[5] is not None and not np.isnan(d[5])]
-        out = (
-            _round1(float(np.sum(h)) / len(h)),
-            float(max(h)),
-            float(min(h)),
-            _round1(float(np.sum(w)) / len(w)),
-            _round1(float(np.sum(v)) / len(v)) if v else None,
-            len(done),
-        )
-    else:
-        out = (None, None, None, None, None, 0)
-    yield pd.DataFrame([(date, lat, lon, *out)], columns=[f.name for f in FEATURES_SCHEMA.fields])
-
 
-def start_daily_rollup(stream: DataFrame, target: str, checkpoint: str, retain: str | None = None) -> StreamingQuery:
-    """Keep daily features per point up to date from a stream of hourly landings.
+from gridweather.catalog import PRODUCTS, obs_schema
+from gridweather.functions.weather import utc_date
+from gridweather.operators.rollup import FEATURE_COLUMNS, daily_features
+from gridweather.sinks.tables import merge_into, put_partitions, read_merged
 
-    ``retain`` is an interval such as ``"30 days"``; see the module notes.
-    """
-    evict = retain is not None
-    if evict:
-        # watermarks need an instant; the sample's UTC wall time read as one
-        stream = stream.withColumn("event_time", F.timestamp_micros(epoch_micros("timestamp")))
-        stream = stream.withWatermark("event_time", retain)
-    prepared = stream.select(
-        *(["event_time"] if evict else []),
-        utc_date("timestamp").alias("date"),
-        "latitude",
-        "longitude",
-        epoch_micros("timestamp").alias("ts_us"),
-        epoch_micros("landed_at").alias("landed_us"),
-        "obs_id",
-        all_present(HOURLY_PARAMS).alias("complete"),
-        F.col("Humidity").alias("humid"),
-        F.col("WindSpeedMS").alias("wind"),
-        vapour_pressure("Temperature", "Humidity").alias("vp"),
-    )
+_DATE = T.StructField("date", T.DateType())
+SAMPLES_SCHEMA = T.StructType([*obs_schema(PRODUCTS["hourly"]).fields, _DATE])
+FEATURES_SCHEMA = T.StructType([_DATE, *[T.StructField(c, T.DoubleType()) for c in ("latitude", "longitude", *FEATURE_COLUMNS)]])
 
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        return _update(key, batches, state, evict)
 
-    updates = prepared.groupBy("date", "latitude", "longitude").applyInPandasWithState(
-        update,
-        FEATURES_SCHEMA,
-        STATE_SCHEMA,
-        "update",
-        GroupStateTimeout.EventTimeTimeout if evict else GroupStateTimeout.NoTimeout,
-    )
+def start_daily_rollup(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+    """Keep daily features per point up to date in ``target`` from a stream of hourly landings."""
 
-    def sink(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(batch, target, epoch_id)
+    def update(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        samples = batch.select(*obs_schema(PRODUCTS["hourly"]).names, utc_date("timestamp").alias("date")).persist()
+        try:
+            dates = merge_into(samples, f"{target}/samples", "date")
+        finally:
+            samples.unpersist()
+        current = read_merged(spark, f"{target}/samples", SAMPLES_SCHEMA, "date", dates)
+        put_partitions(daily_features(current), f"{target}/features", "date", dates)
 
-    return (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def daily_rollup_table(spark: SparkSession, target: str) -> DataFrame:
-    """Latest features per point-day over all emitted updates; point-days without complete samples drop out."""
-    latest = latest_by_key(read_epochs(spark, target, FEATURES_SCHEMA), key=("date", "latitude", "longitude"), order=("epoch",))
-    return latest.where(F.col("n_complete") > 0).select(*[f.name for f in FEATURES_SCHEMA.fields][:-1])
+    """The features of every point and date that has a complete sample."""
+    return read_merged(spark, f"{target}/features", FEATURES_SCHEMA, "date")

@@ -3,14 +3,17 @@
 import datetime as dt
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gridweather.catalog import PRODUCTS, obs_schema
 from gridweather.operators.current import current_rows
 from gridweather.operators.rollup import daily_features
+from gridweather.plans.publish import DAILY_CSV_SCHEMA
+from gridweather.sinks.csv import read_partitioned_csv
 from gridweather.sources.tables import read_product
-from gridweather.streaming import current, monitor, rollup
+from gridweather.streaming import current, monitor, publish, rollup
 from gridweather.streaming.common import landing_stream, run_available
 
 SCHEMA = obs_schema(PRODUCTS["hourly"])
@@ -75,36 +78,71 @@ def test_late_rows_do_not_depend_on_batching(spark, root):
     assert _same(found[0], found[1])
 
 
-def _retention_run(spark, retain):
-    """Three landings (made-up rows): a day, a much later day, then a revision of the first day."""
+DAY = dt.datetime(2024, 5, 1)
+
+
+def _landing(spark, path, name, rows):
+    """One landing file of made-up rows: (id, hours after DAY, measures, landed this many days after DAY)."""
+    full = [(i, DAY + dt.timedelta(hours=h), 60.0, 25.0, *measures, DAY.date(), DAY + dt.timedelta(days=d)) for i, h, measures, d in rows]
+    spark.createDataFrame(full, obs_schema(PRODUCTS[name])).coalesce(1).write.mode("append").parquet(path)
+
+
+def test_rollup_applies_old_revisions_and_leaves_other_dates(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    hour = lambda humidity: (0.0, humidity, 3.0, 10.0)
+
+    def run():
+        run_available(rollup.start_daily_rollup(landing_stream(spark, f"{work}/in", SCHEMA), f"{work}/out", f"{work}/ck"))
+        return {r["date"].day: (r["rel_humid_min"], r["file"]) for r in rollup.daily_rollup_table(spark, f"{work}/out").withColumn("file", F.input_file_name()).collect()}
+
+    _landing(spark, f"{work}/in", "hourly", [(1, 0, hour(80.0), 1), (1, 1, hour(70.0), 1), (2, 480, hour(50.0), 21)])
+    first = run()
+    _landing(spark, f"{work}/in", "hourly", [(3, 1, hour(20.0), 30)])
+    second = run()
+    assert (first[1][0], second[1][0]) == (70.0, 20.0)
+    assert first[21] == second[21], "a date without news keeps its file"
+    _landing(spark, f"{work}/in", "hourly", [(4, 0, hour(None), 31), (4, 1, hour(None), 31)])
+    assert set(run()) == {21}, "a date without complete samples has no features"
+
+
+def test_an_output_without_rows_disappears(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def published():
+        stream = landing_stream(spark, f"{work}/in", obs_schema(PRODUCTS["synop"]))
+        run_available(publish.start_three_hour_output(stream, f"{work}/current", f"{work}/3h", f"{work}/ck"))
+        schema = "timestamp timestamp_ntz, latitude double, longitude double, Temperature double, WindSpeedMS double, Humidity double, run_date date"
+        return sorted((r["run_date"].day, r["Temperature"]) for r in spark.read.schema(schema).option("header", True).csv(f"{work}/3h").collect())
+
+    _landing(spark, f"{work}/in", "synop", [(1, 3, (7.0, 2.0, 80.0), 1), (2, 27, (8.0, 2.0, 80.0), 2)])
+    assert published() == [(1, 7.0), (2, 8.0)]
+    _landing(spark, f"{work}/in", "synop", [(3, 3, (7.0, None, 80.0), 3)])
+    assert published() == [(2, 8.0)]
+
+
+def test_days_are_published_once_closed(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    day = dt.datetime(2024, 5, 1)
-    later = dt.datetime(2024, 5, 20)
-    batches = [
-        [(1, day + dt.timedelta(hours=h), 60.0, 25.0, 0.0, 80.0, 3.0, 10.0, day.date(), day + dt.timedelta(days=1)) for h in range(3)],
-        [(2, later, 60.0, 25.0, 0.0, 50.0, 2.0, 12.0, later.date(), later + dt.timedelta(days=1))],
-        [(3, day + dt.timedelta(hours=1), 60.0, 25.0, 0.0, 20.0, 3.0, 10.0, day.date(), later + dt.timedelta(days=2))],
-        [(4, later + dt.timedelta(hours=1), 60.0, 25.0, 0.0, 50.0, 2.0, 12.0, later.date(), later + dt.timedelta(days=3))],
-    ]
-    for rows in batches:
-        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(f"{work}/in")
-    q = rollup.start_daily_rollup(landing_stream(spark, f"{work}/in", SCHEMA), f"{work}/out", f"{work}/ck", retain=retain)
-    run_available(q)
-    state_rows = q.lastProgress["stateOperators"][0]["numRowsTotal"]
-    first = rollup.daily_rollup_table(spark, f"{work}/out").where(F.col("date") == day.date()).first()
-    return first, state_rows
-
-
-def test_rollup_without_retention_applies_old_revisions(spark):
-    first, state_rows = _retention_run(spark, None)
-    assert first.rel_humid_min == 20.0
-    assert state_rows == 2
-
-
-def test_rollup_retention_drops_closed_days(spark):
-    first, state_rows = _retention_run(spark, "2 days")
-    assert first.rel_humid_min == 80.0
-    assert state_rows == 1
+    daily, hourly = (5.0, 1.0, 9.0, 0.0, 4.0, 12.0, 0.3), (0.0, 80.0, 3.0, 10.0)
+
+    def run(close=False):
+        streams = [landing_stream(spark, f"{work}/{n}", obs_schema(PRODUCTS[n])) for n in ("daily", "hourly")]
+        run_available(publish.start_daily_publication(*streams, f"{work}/current", f"{work}/out", f"{work}/ck"))
+        if close:
+            publish.close_publication(spark, f"{work}/current", f"{work}/out")
+        try:
+            rows = read_partitioned_csv(spark, f"{work}/out", DAILY_CSV_SCHEMA).collect()
+        except AnalysisException:
+            return []
+        return sorted((r["run_date"].day, r["MaximumWind"]) for r in rows)
+
+    _landing(spark, f"{work}/daily", "daily", [(1, 0, daily, 1)])
+    _landing(spark, f"{work}/hourly", "hourly", [(1, 5, hourly, 1)])
+    assert run() == [], "the first day isn't closed"
+    _landing(spark, f"{work}/hourly", "hourly", [(2, 26, hourly, 2)])
+    assert run() == [(1, 4.0)], "a later row in either stream closes it, also after a restart"
+    _landing(spark, f"{work}/daily", "daily", [(3, 24, daily, 2), (4, 0, (*daily[:4], 6.0, *daily[5:]), 3)])
+    assert run() == [(1, 6.0)], "a closed day takes late rows at once"
+    assert run(close=True) == [(1, 6.0), (2, 4.0)]
 
 
 def test_equal_landing_times_in_two_batches(spark):
