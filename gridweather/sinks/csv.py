@@ -9,10 +9,10 @@ under the name that reports give.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridweather.functions.weather import utc_date
@@ -73,16 +73,41 @@ OUTPUT_FOLDER = "weather_history/daily-automated"
 def write_outputs(rows: DataFrame, root: str, label: str) -> None:
     """Write each run date of one label as the dataset ``<label>-<run date>.csv`` under ``root``.
 
-    ``rows`` is a stored table partitioned by run date: each date's job reads its own
-    files only, and writes about as many. The driver sees the dates, no rows.
+    One job writes all dates next to their final names; the files are then moved
+    there, over those of an earlier run. Dates without rows keep what they have.
     """
-    dates = [r[0] for r in rows.select("run_date").distinct().collect()]
-
-    def write(date) -> None:
-        _write(rows.where(F.col("run_date") == F.lit(date)), f"{root.rstrip('/')}/{OUTPUT_FOLDER}/{label}-{date}.csv", "run_date")
-
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        list(pool.map(write, dates))
+    spark = rows.sparkSession
+    folder = f"{root.rstrip('/')}/{OUTPUT_FOLDER}"
+    staged = f"{folder}/_staged-{uuid.uuid4().hex}"
+    _write(rows.hint("rebalance", "run_date"), staged, "run_date")
+
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(staged)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    for date in fs.listStatus(path):
+        if date.isDirectory():
+            run_date = date.getPath().getName().removeprefix("run_date=")
+            _replace_files(spark, fs, date.getPath(), hadoop.Path(f"{folder}/{label}-{run_date}.csv"))
+    fs.delete(path, True)
+
+
+def _replace_files(spark: SparkSession, fs, new: JavaObject, final: JavaObject) -> None:
+    """Move the files of one folder over those of another; what that has beyond them is emptied."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    rename = getattr(hadoop, "Options$Rename")
+    over = spark.sparkContext._gateway.new_array(rename, 1)
+    over[0] = rename.OVERWRITE
+    files = hadoop.FileContext.getFileContext(final.toUri(), spark._jsc.hadoopConfiguration())
+    fs.mkdirs(final)
+    names = sorted(f.getPath().getName() for f in fs.listStatus(new))
+    moved = {f"part-{k:05d}.csv" for k in range(len(names))}
+    for name, target in zip(names, sorted(moved), strict=True):
+        files.rename(fs.makeQualified(hadoop.Path(new, name)), fs.makeQualified(hadoop.Path(final, target)), over)
+    earlier = fs.listFiles(final, True)
+    while earlier.hasNext():
+        old = earlier.next()
+        if old.getPath().getName() not in moved and old.getLen():
+            fs.create(old.getPath(), True).close()
 
 
 def read_outputs(spark: SparkSession, root: str, label: str, schema: T.StructType) -> DataFrame:
