@@ -16,7 +16,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gridweather.catalog import PRODUCTS, Product, obs_schema, products_from_catalog
-from gridweather.functions.time import MICROS_PER_HOUR, micros_between, seconds_between
+from gridweather.functions.time import MICROS_PER_HOUR, epoch_micros, micros_between, seconds_between
 from gridweather.functions.values import nan_to_null, present
 from gridweather.functions.weather import in_region, utc_date
 from gridweather.operators.current import current_rows, landed_by, latest_by_key
@@ -163,9 +163,9 @@ def daily_gap_fill(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def hourly_gap_interpolation(spark: SparkSession, root: str, max_gap_hours: int = 3) -> DataFrame:
-    """Straight-line fill of isolated missing hours of temperature (gaps up to ``max_gap_hours``)."""
-    cur = current_rows(read_product(spark, root, "hourly")).where(present("Temperature"))
+def fill_hours(hourly: DataFrame, max_gap_hours: int = 3) -> DataFrame:
+    """Straight-line fill of whole hours between present temperatures that are up to ``max_gap_hours`` apart."""
+    cur = hourly.where(present("Temperature"))
     series = next_in_series(
         cur.select(*POINT, "timestamp", "Temperature"), POINT, "timestamp", utc_date("timestamp"), ["Temperature"]
     )
@@ -177,9 +177,10 @@ def hourly_gap_interpolation(spark: SparkSession, root: str, max_gap_hours: int
         F.col("next_Temperature").alias("t1"),
     )
     span_us = micros_between("h0", "h1")
-    gaps = pairs.where((span_us > MICROS_PER_HOUR) & (span_us <= max_gap_hours * MICROS_PER_HOUR))
+    gaps = pairs.where(span_us <= max_gap_hours * MICROS_PER_HOUR)
+    next_hour = F.timestamp_add("MICROSECOND", F.lit(MICROS_PER_HOUR) - epoch_micros("h0") % MICROS_PER_HOUR, F.col("h0"))
     hours = F.filter(
-        F.sequence(F.col("h0") + F.expr("INTERVAL 1 HOUR"), F.col("h1"), F.expr("INTERVAL 1 HOUR")),
+        F.transform(F.sequence(F.lit(0), F.lit(max_gap_hours)), lambda k: F.timestamp_add("HOUR", k, next_hour)),
         lambda h: h < F.col("h1"),
     )
     ex = gaps.select(*POINT, "h0", "t0", "h1", "t1", F.explode(hours).alias("timestamp"))
@@ -192,6 +193,11 @@ def hourly_gap_interpolation(spark: SparkSession, root: str, max_gap_hours: int
     )
 
 
+def hourly_gap_interpolation(spark: SparkSession, root: str) -> DataFrame:
+    """Fill isolated missing hours of current temperatures."""
+    return fill_hours(current_rows(read_product(spark, root, "hourly")))
+
+
 def as_of_observations(spark: SparkSession, root: str, as_of: str = "2024-05-20 18:15:00") -> DataFrame:
     """The hourly observations exactly as known at ``as_of`` (time travel over landings)."""
     return latest_by_key(landed_by(read_product(spark, root, "hourly"), as_of))

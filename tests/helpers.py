@@ -16,6 +16,7 @@ TABLES = (
     "obs_snow",
     "responses",
     "product_catalog",
+    "customer",
 )
 
 

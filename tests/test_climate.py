@@ -92,3 +92,12 @@ def test_approx_landing_lag_quantiles(spark, root, duck):
         assert r.n == len(vals) and math.isclose(r.max_seconds, max(vals), rel_tol=1e-12)
         for q, p in ((r.p50, 0.5), (r.p90, 0.9), (r.p99, 0.99)):
             assert any(math.isclose(q, v, rel_tol=1e-12) for v in vals)
+
+
+def test_whole_hours_between_samples_are_filled(spark):
+    """Samples made up for this test need not lie on whole hours."""
+    times = {60.0: ["10:30", "12:30"], 61.0: ["10:00", "11:00", "13:00"], 62.0: ["10:50", "11:10"], 63.0: ["10:00", "14:00"]}
+    rows = [(lat, 25.0, f"2024-05-10 {t}:00", 10.0 * k) for lat, at in times.items() for k, t in enumerate(at)]
+    hourly = spark.createDataFrame(rows, "latitude double, longitude double, t string, Temperature double").withColumn("timestamp", F.col("t").cast("timestamp_ntz"))
+    found = {(r["latitude"], r["timestamp"].hour): (round(r["filled"], 6), r["gap_hours"]) for r in climate.fill_hours(hourly).collect()}
+    assert found == {(60.0, 11): (2.5, 1), (60.0, 12): (7.5, 1), (61.0, 12): (15.0, 1), (62.0, 11): (5.0, -1)}
