@@ -7,6 +7,7 @@ from __future__ import annotations
 import json
 import math
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -19,10 +20,11 @@ from gridweather.functions.values import nan_to_null, present
 from gridweather.functions.weather import in_region, utc_date
 from gridweather.operators.current import current_rows
 from gridweather.operators.kriging import ordinary_kriging, ordinary_kriging_by_date
-from gridweather.operators.rollup import complete_samples
+from gridweather.operators.rollup import HOURLY_PARAMS, complete_samples
 from gridweather.operators.series import running_sum
 from gridweather.operators.spatial import connected_areas
 from gridweather.session import scratch_dir
+from gridweather.sinks.tables import stored
 from gridweather.sources.tables import read_product
 
 POINT = ["latitude", "longitude"]
@@ -101,17 +103,25 @@ def effective_temperature_sum_recompute(spark: SparkSession, root: str, base_c:
     )
 
 
-def diurnal_anomaly(samples: DataFrame, min_hours: int = 20) -> DataFrame:
-    """Typical deviation of each UTC hour's temperature from its day's mean (24 rows).
+def diurnal_anomaly(samples: DataFrame) -> DataFrame:
+    """Typical deviation of each UTC hour's temperature from its day's mean (a row for each hour that has samples).
 
-    Estimated from point-days with at least ``min_hours`` complete samples,
-    using hourly data only (no labels).
+    A temperature is taken as its point-day's level plus its hour's deviation, and
+    both are fitted together by least squares. So every day counts, also one with a
+    few night hours or every third hour. Day levels drop out of the equations, which
+    leaves one for each hour; their terms are sums over days with the same hours.
     """
-    day = samples.withColumn("date", utc_date("timestamp")).withColumn("hour", F.hour("timestamp"))
-    full = day.groupBy("date", *POINT).agg(F.avg("Temperature").alias("day_mean"), F.count(F.lit(1)).alias("n"))
-    full = full.where(F.col("n") >= min_hours)
-    dev = day.join(full, ["date", *POINT]).select("hour", (F.col("Temperature") - F.col("day_mean")).alias("d"))
-    return dev.groupBy("hour").agg(F.avg("d").alias("anomaly"))
+    hours = samples.groupBy(utc_date("timestamp").alias("date"), *POINT, F.hour("timestamp").alias("hour")).agg(F.avg("Temperature").alias("t"))
+    days = hours.groupBy("date", *POINT).agg(F.avg("t").alias("level"), F.sort_array(F.collect_list("hour")).alias("hours"))
+    above = hours.join(days, ["date", *POINT]).groupBy("hour").agg(F.sum(F.col("t") - F.col("level")).alias("above")).collect()
+    pairs = days.groupBy("hours").count().select("count", "hours", F.explode("hours").alias("a")).select("a", F.explode("hours").alias("b"), (F.col("count") / F.size("hours")).alias("share"), "count")
+    equations, right = np.zeros((24, 24)), np.zeros(24)
+    for a, b, share, n in pairs.groupBy("a", "b").agg(F.sum("share"), F.sum("count")).collect():
+        equations[a, b] = (n if a == b else 0) - share
+    for hour, total in above:
+        right[hour] = total
+    deviation = np.linalg.pinv(equations) @ right
+    return samples.sparkSession.createDataFrame([(hour, float(deviation[hour])) for hour, _ in above], "hour int, anomaly double")
 
 
 def hourly_day_inputs(current_hourly: DataFrame) -> DataFrame:
@@ -166,7 +176,8 @@ def fit_daily_temperature_model(inputs: DataFrame, labels: DataFrame, test_fract
 
 def daily_temperature_from_hourly_model(spark: SparkSession, root: str) -> DataFrame:
     """Predicted daily mean temperature for every point-day with hourly inputs; the model is saved."""
-    inputs = hourly_day_inputs(current_rows(read_product(spark, root, "hourly")))
+    samples = current_rows(read_product(spark, root, "hourly")).select("timestamp", *POINT, *HOURLY_PARAMS)
+    inputs = stored(hourly_day_inputs(stored(samples, "hourly-samples")), "day-inputs")  # each is used several times
     labels = (
         current_rows(read_product(spark, root, "daily"))
         .where(present("DailyMeanTemperature"))

@@ -1,11 +1,12 @@
 """Derived products: model accuracy, connected areas and interpolation against brute force."""
 
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
 
 from gridweather.operators.spatial import connected_areas
-from gridweather.plans import derived
+from gridweather.plans import derived, forecast
 
 
 def test_daily_temperature_model_holds_out_last_dates(spark, root):
@@ -118,3 +119,38 @@ def test_snow_cover_regions_match_reference_sql(spark, root, duck):
         reference_sql("gridweather.plans", "snow_cover_regions"),
         ["date", "latitude", "longitude"],
     )
+
+
+def test_hours_and_days_are_fitted_together(spark):
+    """Samples made up for this test: every day has its own level and only some hours."""
+    wave = [round(4 * math.sin(h * math.pi / 12), 3) for h in range(24)]
+    rows = []
+    for day in range(1, 29):
+        hours = [range(0, 24, 3), range(24), [1, 2, 4], [5, 7, 8, 10, 11, 13], [14, 16, 17, 19, 20, 22, 23, 0]][day % 5]
+        rows += [(f"2024-02-{day:02d} {h:02d}:00:00", 60.0, 25.0, day + wave[h]) for h in hours]
+    samples = spark.createDataFrame(rows, "t string, latitude double, longitude double, Temperature double").withColumn("timestamp", F.col("t").cast("timestamp_ntz"))
+    found = {r["hour"]: r["anomaly"] for r in derived.diurnal_anomaly(samples).collect()}
+    assert set(found) == set(range(24)) and all(math.isclose(found[h], wave[h], abs_tol=1e-6) for h in found)
+    third = samples.where("hour(timestamp) % 3 = 0 and day(timestamp) % 5 = 0")
+    found = {r["hour"]: r["anomaly"] for r in derived.diurnal_anomaly(third).collect()}
+    assert set(found) == set(range(0, 24, 3)) and all(math.isclose(found[h], wave[h], abs_tol=1e-6) for h in found)
+
+
+def test_forecast_lows_beat_todays(spark, root):
+    rows = forecast.frost_forecast(spark, root).collect()
+    low = {(r["date"], r["latitude"], r["longitude"]): r["observed_min"] for r in rows}
+    assert len(low) == len(rows) and all(r["predicted_min"] is not None for r in rows)
+    known = {(r["date"], r["latitude"], r["longitude"]) for r in rows}
+    day = dt.timedelta(days=1)
+    assert all((r["observed_min"] is None) == ((r["date"] + day, r["latitude"], r["longitude"]) not in known) for r in rows)
+    dates = sorted({r["date"] for r in rows})
+    assert all(r["is_test"] == (r["date"] + day > dates[int(0.8 * len(dates)) - 1]) for r in rows)
+    errors = [(r["predicted_min"] - r["observed_min"], low[r["date"] - day, r["latitude"], r["longitude"]] - r["observed_min"]) for r in rows if r["is_test"] and r["observed_min"] is not None and low.get((r["date"] - day, r["latitude"], r["longitude"])) is not None]
+    assert len(errors) > 100 and sum(a * a for a, _ in errors) < 0.81 * sum(b * b for _, b in errors)
+
+
+def test_a_forecast_without_history(spark):
+    """One made-up day: tomorrow is expected to be like today."""
+    night = spark.createDataFrame([("2024-05-10", 60.0, 25.0, *[1.5] * len(forecast.FEATURES))], f"d string, latitude double, longitude double, {', '.join(f'{c} double' for c in forecast.FEATURES)}")
+    model, found, error = forecast.forecast_lows(night.withColumn("date", F.col("d").cast("date")))
+    assert model is None and error is None and [(r["predicted_min"], r["observed_min"]) for r in found.collect()] == [(1.5, None)]
