@@ -3,15 +3,18 @@
 In each pass a vector gets a key of random hashes, one bit for the side of each
 of 64 random planes, and vectors are sorted by key. Similar vectors agree in
 their first bits and so come close to each other. Each is compared with at least
-``window`` vectors after it, and as far on as links go. The number of passes
-follows from the number of vectors, so that the share of missed pairs stays the
-same at every size. Links of all passes are united.
+``window`` vectors after it, and as far on as links go. Links of all passes are united.
+
+The number of passes first follows from the number of vectors. It doubles for as
+long as some links were found so rarely that others must have been missed, which
+happens where vectors lie densely, as in a large topic.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +32,25 @@ BITS = 64
 def passes_needed(vectors: int, similarity: float, window: int, miss: float) -> int:
     """Passes after which a pair of this cosine has met in a window but for a share ``miss`` of pairs.
 
-    A pair meets for sure if it agrees in as many first bits as leave ``window`` vectors.
+    A pair meets for sure if it agrees in as many first bits as leave ``window``
+    vectors. This takes vectors to be spread evenly over the keys.
     """
     same_side = 1 - math.acos(min(1.0, similarity)) / math.pi
     meet = same_side ** max(1.0, math.log2(max(1, vectors) / window) + 1)
     return 1 if meet >= 1 else math.ceil(math.log(miss) / math.log(1 - meet))
 
 
+def enough(times: dict[int, int], passes: int, miss: float) -> bool:
+    """Whether so few links are still unseen that their share is below ``miss``.
+
+    ``times`` has the number of links that so many passes found. Where vectors lie
+    densely, a pass finds a link with a small chance, and then some links turn up
+    just once. How many never did follows from those seen once and twice.
+    """
+    unseen = times.get(1, 0) ** 2 / (2 * times.get(2, 0) + 1) if passes > 1 else 0
+    return unseen <= miss * sum(times.values())
+
+
 def links_in(a: np.ndarray, b: np.ndarray, unit_a: np.ndarray, unit_b: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Rows of ``a`` and of ``b`` whose cosine is ``similarity`` or more."""
     i, j = np.nonzero(unit_a @ unit_b.T >= similarity - 1e-5)
@@ -57,15 +72,14 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.95, window:
     known = prints(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")).checkpoint()
     own = known.where("vec_id is not null and one is not null")
     equal = own.groupBy("vec_id", *PRINT).agg(F.any_value("embedding").alias("embedding")).groupBy(*PRINT).agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.any_value("embedding").alias("embedding")).checkpoint()
-    passes = passes_needed(equal.count(), similarity, window, miss)
 
-    def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keys(passes: range, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1_000_000):
             sizes = batch.column("size").to_numpy()
             for size in np.unique(sizes).tolist():
                 rows = batch.filter(pa.array(sizes == size))
                 x = unit(matrix(rows.column("embedding")))
-                for k in range(passes):
+                for k in passes:
                     planes = np.random.default_rng([k, size]).standard_normal((size, BITS), np.float32)
                     key = np.packbits(x @ planes > 0, axis=1).view(">i8").ravel().astype(np.int64)
                     yield pa.record_batch([pa.array([f"{size}-{k}"] * len(x)), pa.array(key), rows.column("first"), rows.column("embedding")], ["turn", "key", "first", "embedding"])
@@ -110,8 +124,20 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.95, window:
             pairs = np.sort(np.concatenate(found, axis=1), axis=0)
             yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
-    keyed = equal.select("first", "embedding", F.size("embedding").alias("size")).mapInArrow(keys, f"turn string, key long, first long, embedding {vectors.schema['embedding'].dataType.simpleString()}")
-    pairs = keyed.repartitionByRange("turn", "key", "first").sortWithinPartitions("turn", "key", "first").mapInArrow(link, "a long, b long").distinct().checkpoint()
+    def found_by(passes: range) -> DataFrame:
+        kind = vectors.schema["embedding"].dataType.simpleString()
+        rows = equal.select("first", "embedding", F.size("embedding").alias("size"))
+        keyed = rows.mapInArrow(partial(keys, passes), f"turn string, key long, first long, embedding {kind}")
+        ordered = keyed.repartitionByRange("turn", "key", "first").sortWithinPartitions("turn", "key", "first")
+        return ordered.mapInArrow(link, "a long, b long").groupBy("a", "b").agg(F.count("*").alias("times"))
+
+    passes = passes_needed(equal.count(), similarity, window, miss)
+    pairs = found_by(range(passes)).checkpoint()
+    while not enough({r["times"]: r["count"] for r in pairs.groupBy("times").count().collect()}, passes, miss):
+        more = found_by(range(passes, 2 * passes))
+        pairs = pairs.unionByName(more).groupBy("a", "b").agg(F.sum("times").alias("times")).checkpoint()
+        passes *= 2
+    pairs = pairs.select("a", "b")
     weights = equal.select(F.col("first").alias("b"), "copies")
     around = pairs.union(pairs.select("b", "a")).join(weights, "b").groupBy(F.col("a").alias("first")).agg(F.sum("copies").alias("others"))
     classes = (

@@ -38,6 +38,22 @@ def test_near_duplicates_as_by_comparing_all_pairs(spark, vectors):
     assert tuple(found[None]) == (None, 0, None, True)
 
 
+@pytest.mark.parametrize("similar", [0.8, 0.9])
+def test_no_link_is_lost_in_a_dense_topic(spark, similar):
+    """A third of these made-up vectors point about the same way, and some of them have near copies."""
+    rng = np.random.default_rng(4)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    topic = unit(np.sqrt(similar) * unit(rng.standard_normal((1, 32))) + np.sqrt(1 - similar) * unit(rng.standard_normal((1500, 32))))
+    away = rng.standard_normal((300, 32))
+    away = unit(away - (away * topic[:300]).sum(1, keepdims=True) * topic[:300])
+    copies = 0.955 * topic[:300] + np.sqrt(1 - 0.955**2) * away
+    x = np.concatenate([unit(rng.standard_normal((3000, 32))), topic, copies]).astype(np.float32)
+    close = cosines(x) >= 0.95
+    out = near_duplicate_vectors(spark.createDataFrame([(k, v.tolist(), 0) for k, v in enumerate(x)], VECTOR).repartition(3), window=32)
+    found = {r["vec_id"]: r["n_links"] for r in out.collect()}
+    assert close.sum() - len(x) >= 600 and [found[k] for k in range(len(x))] == (close.sum(1) - 1).tolist()
+
+
 def test_nearest_with_ties_and_own_row_left_out(spark, vectors):
     score = cosines(vectors)
     table = spark.createDataFrame([(k, v.tolist(), 0) for k, v in enumerate(vectors)] + ODD, VECTOR)
