@@ -21,8 +21,6 @@ from gridweather.llm.vectors import PRINT, cosine, matrix, prints, unit
 from gridweather.session import ensure_checkpoint_dir
 
 DEGREE, BEAM, RELAX = 32, 96, 1.2
-#: With fewer points than this, a search sees most of a graph, so smaller shards only add work.
-WORTHWHILE = 500
 #: Vectors that are searched or pruned at once.
 BATCH = 512
 
@@ -110,7 +108,7 @@ class NeighbourGraph:
         return np.take_along_axis(rows, order, 1), np.take_along_axis(score, order, 1)
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_size: int = 20_000) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_size: int = 5_000) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` vectors found nearest to each query by cosine, ties to the smaller vec_id.
 
     ``vectors`` and ``queries`` have vec_id and embedding. A query's own vec_id is
@@ -118,9 +116,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, shard
     rows that share a vec_id, one counts. A query with fewer than ``k``
     candidates gets them all. Vectors of different lengths aren't compared.
 
-    Equal vectors are one point in a graph. Shards hold about ``shard_size``
-    points or fewer: with few points, one for each of the session's shuffle
-    partitions, as long as that leaves enough for a graph to save work.
+    Equal vectors are one point in a graph. Shards hold about ``shard_size`` points
+    or fewer, whatever the session's settings, and are dealt evenly over tasks.
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
@@ -137,7 +134,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, shard
         .withColumn("size", F.size("embedding")).checkpoint()
     )
     size = points.count()
-    shards = max(-(-size // shard_size), min(int(spark.conf.get("spark.sql.shuffle.partitions")), size // WORTHWHILE), 1)
+    shards = max(-(-size // shard_size), 1)
     spread = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
     asked = single(queries).select(spread.alias("shard"), F.size("embedding").alias("size"), F.lit(1).alias("query"), F.array("vec_id").alias("ids"), "embedding")
     held = points.select(F.pmod("one", F.lit(shards)).cast("int").alias("shard"), "size", F.lit(0).alias("query"), "ids", "embedding")
@@ -173,6 +170,6 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, shard
                         yield answer(graph, x, ids, q[at : at + BATCH], own[at : at + BATCH])
 
     order = ["shard", "size", "query"]
-    found = held.unionByName(asked).repartition("shard").sortWithinPartitions(*order).mapInArrow(search, "query_id long, vec_id long, score double")
+    found = held.unionByName(asked).repartitionByRange(shards, "shard").sortWithinPartitions(*order).mapInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
