@@ -1,22 +1,20 @@
 """Ordinary kriging of point values onto a regular grid.
 
-Three steps, each a Spark job whose size is bounded by geometry:
-
-* the empirical semivariogram pools every same-date station pair closer than
-  ``max_lag_deg`` in both latitude and longitude. Stations are bucketed into
-  cells of that size and each is paired with the stations of its own and the
-  eight adjacent cells by an equi-join, so a station meets only its
-  neighbourhood, never all stations of a date. Pairs are binned by distance
-  and only the per-bin sums reach the driver;
-* an exponential model (nugget, partial sill, range) is fitted to those few
-  bins by weighted least squares: one pooled model on the driver, or one
-  model per date on the executors (``ordinary_kriging_by_date``), joined to
-  that date's nodes;
-* every grid node gathers the stations within ``radius_deg`` (the same cell
-  join against the fixed node table) into arrays per (date, node), and a
-  scalar pandas UDF solves the kriging systems of many nodes per Arrow
-  batch. A node's arrays hold its neighbourhood only, whose size is set by
-  the station density, not by the table size.
+The work is bounded by geometry, not by how many stations there are: where they are
+crowded, those of a date are first summed up in blocks of ``BLOCK_DEG``. Elsewhere
+each station is a block of its own.
+
+* The empirical semivariogram pools every same-date pair closer than
+  ``max_lag_deg`` in both latitude and longitude. What all pairs of two blocks add
+  to it follows from the blocks' sums, so only blocks are paired, by an equi-join of
+  neighbouring cells. Pairs are binned by distance and only the per-bin sums reach
+  the driver.
+* An exponential model (nugget, partial sill, range) is fitted to those few bins by
+  weighted least squares: one pooled model on the driver, or one model per date on
+  the executors (``ordinary_kriging_by_date``), joined to that date's nodes.
+* Every grid node gathers the ``NEAREST`` blocks within ``radius_deg`` into an array,
+  and a scalar pandas UDF solves the systems of many nodes per Arrow batch. Nodes that
+  find none look twice as far, in blocks twice as wide, until each has a value.
 
 Distances are equirectangular kilometres. With ``gamma(0) = 0`` kriging is
 exact: a station on a node gives its value.
@@ -33,8 +31,19 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridweather.session import ensure_checkpoint_dir
+
 KM_PER_DEG = 111.195
 
+#: A cell as wide as the search radius with more stations than this is crowded on that date.
+CROWDED = 1000
+#: In crowded cells, stations within about 2 km are taken together.
+BLOCK_DEG = 0.02
+#: Blocks that a node's value is made from; those farther away are hidden behind them.
+NEAREST = 64
+#: The mean distance between two places in a square with sides of 1, for pairs in one block.
+WITHIN_BLOCK = 0.5214
+
 _OFFSETS = [(y, x) for y in (-1, 0, 1) for x in (-1, 0, 1)]
 
 
@@ -79,39 +88,47 @@ def _neighbour_cells(df: DataFrame, lat: str, lon: str, size: float) -> DataFram
     )
 
 
+def _blocks(obs: DataFrame, cell_deg: float, size: float = BLOCK_DEG) -> DataFrame:
+    """Mean place and value ``v`` of stations, their number and their sums: of each one, or in crowded cells of each block."""
+    cell = lambda: [_cell("latitude", cell_deg).alias("_cy"), _cell("longitude", cell_deg).alias("_cx")]
+    crowded = obs.select("date", *cell()).groupBy("date", "_cy", "_cx").count().where(F.col("count") > CROWDED).withColumnRenamed("count", "_crowd")
+    own = lambda c: F.when(F.col("_crowd").isNull(), F.col(c)).otherwise(_cell(c, size))
+    return obs.select("*", *cell()).join(crowded, ["date", "_cy", "_cx"], "left").groupBy("date", "_cy", "_cx", "_crowd", own("latitude").alias("_by"), own("longitude").alias("_bx")).agg(
+        F.avg("latitude").alias("latitude"),
+        F.avg("longitude").alias("longitude"),
+        F.avg("v").alias("v"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum("v").alias("total"),
+        F.sum(F.col("v") * F.col("v")).alias("squares"),
+    ).drop("_cy", "_cx", "_crowd", "_by", "_bx")
+
+
 def empirical_semivariogram(obs: DataFrame, max_lag_deg: float, bin_km: float, by: Sequence[str] = ()) -> DataFrame:
     """Per distance bin (and ``by``, e.g. ``["date"]``): pair count, mean distance and mean semivariance.
 
     ``obs`` has ``date, latitude, longitude, v`` with one row per date and
-    point. Without ``by`` the bins pool all dates.
+    point. Without ``by`` the bins pool all dates. Pairs count with the distance of their blocks.
     """
-    a = obs.select(
-        "date",
-        F.col("latitude").alias("lat1"),
-        F.col("longitude").alias("lon1"),
-        F.col("v").alias("v1"),
-        _cell("latitude", max_lag_deg).alias("_cy"),
-        _cell("longitude", max_lag_deg).alias("_cx"),
-    )
-    b = _neighbour_cells(
-        obs.select(
-            "date", F.col("latitude").alias("lat2"), F.col("longitude").alias("lon2"), F.col("v").alias("v2")
-        ),
-        "lat2",
-        "lon2",
-        max_lag_deg,
-    )
+    blocks = _blocks(obs, max_lag_deg)
+    side = lambda k: [F.col(c).alias(f"{c}{k}") for c in ("latitude", "longitude", "n", "total", "squares")]
+    a = blocks.select("date", *side(1), _cell("latitude", max_lag_deg).alias("_cy"), _cell("longitude", max_lag_deg).alias("_cx"))
+    b = _neighbour_cells(blocks.select("date", *side(2)), "latitude2", "longitude2", max_lag_deg)
+    lat1, lon1, lat2, lon2 = (F.col(c) for c in ("latitude1", "longitude1", "latitude2", "longitude2"))
     pairs = a.join(b, ["date", "_cy", "_cx"]).where(
-        ((F.col("lat1") < F.col("lat2")) | ((F.col("lat1") == F.col("lat2")) & (F.col("lon1") < F.col("lon2"))))
-        & (F.abs(F.col("lat1") - F.col("lat2")) <= F.lit(max_lag_deg))
-        & (F.abs(F.col("lon1") - F.col("lon2")) <= F.lit(max_lag_deg))
+        ((lat1 < lat2) | ((lat1 == lat2) & (lon1 < lon2)))
+        & (F.abs(lat1 - lat2) <= F.lit(max_lag_deg))
+        & (F.abs(lon1 - lon2) <= F.lit(max_lag_deg))
+    )
+    # the sum of (v1 - v2)^2 / 2 over all pairs of two blocks, and over those within one
+    across = (F.col("n2") * F.col("squares1") + F.col("n1") * F.col("squares2") - 2 * F.col("total1") * F.col("total2")) / 2
+    within = (F.col("n") * F.col("squares") - F.col("total") * F.col("total")) / 2
+    between = pairs.select("date", _km(lat1, lon1, lat2, lon2).alias("d"), (F.col("n1") * F.col("n2")).alias("m"), across.alias("g"))
+    inside = blocks.where("n > 1").select(
+        "date", F.lit(WITHIN_BLOCK * BLOCK_DEG * KM_PER_DEG).alias("d"), (F.col("n") * (F.col("n") - 1) / 2).cast("long").alias("m"), within.alias("g")
     )
-    d = _km(F.col("lat1"), F.col("lon1"), F.col("lat2"), F.col("lon2"))
-    half_sq = F.pow(F.col("v1") - F.col("v2"), 2) / 2
     return (
-        pairs.select(*by, F.floor(d / F.lit(bin_km)).cast("int").alias("bin"), d.alias("d"), half_sq.alias("g"))
-        .groupBy(*by, "bin")
-        .agg(F.count(F.lit(1)).alias("n_pairs"), F.avg("d").alias("lag_km"), F.avg("g").alias("semivariance"))
+        between.unionByName(inside).groupBy(*by, F.floor(F.col("d") / F.lit(bin_km)).cast("int").alias("bin"))
+        .agg(F.sum("m").alias("n_pairs"), (F.sum(F.col("d") * F.col("m")) / F.sum("m")).alias("lag_km"), (F.sum("g") / F.sum("m")).alias("semivariance"))
     )
 
 
@@ -196,26 +213,39 @@ def _points(obs: DataFrame, value: str) -> DataFrame:
     return obs.where(F.col(value).isNotNull()).groupBy("date", "latitude", "longitude").agg(F.avg(value).alias("v"))
 
 
-def _neighbourhoods(pts: DataFrame, box: tuple[float, float, float, float], step_deg: float, radius_deg: float) -> DataFrame:
-    """Per (date, grid node): the stations within ``radius_deg`` as an array of structs."""
-    # One row per node and neighbouring cell: fixed by the box and step, not by
-    # the data; its size is known before the join.
-    probes = _neighbour_cells(grid_nodes(pts.sparkSession, box, step_deg), "grid_lat", "grid_lon", radius_deg)
-    st = pts.select(
-        "date",
-        "latitude",
-        "longitude",
-        "v",
-        _cell("latitude", radius_deg).alias("_cy"),
-        _cell("longitude", radius_deg).alias("_cx"),
-    )
-    near = st.join(probes, ["_cy", "_cx"]).where(
+def neighbourhoods(pts: DataFrame, box: tuple[float, float, float, float], step_deg: float, radius_deg: float) -> DataFrame:
+    """(date, grid_lat, grid_lon, _st): for each date of ``pts`` and each grid node, the nearest blocks of stations.
+
+    Those lie within ``radius_deg``, or for nodes without any there, within the
+    first doubling of it that has some.
+    """
+    ensure_checkpoint_dir(pts.sparkSession)
+    pts = pts.checkpoint()
+    nodes = grid_nodes(pts.sparkSession, box, step_deg)
+    dates = pts.select("date").distinct().agg(F.collect_list("date").alias("dates"))
+    missing = nodes.join(F.broadcast(dates)).select("grid_lat", "grid_lon", F.explode("dates").alias("date"))  # as many rows as the result has
+    key, found, wider = ["date", "grid_lat", "grid_lon"], None, 1
+    while True:
+        near = _within(pts, missing if found else nodes, radius_deg * wider, BLOCK_DEG * wider).checkpoint()
+        found = found.unionByName(near) if found else near
+        missing = missing.join(near, key, "left_anti").checkpoint()
+        if missing.isEmpty():
+            return found
+        wider *= 2
+
+
+def _within(pts: DataFrame, nodes: DataFrame, radius_deg: float, block_deg: float) -> DataFrame:
+    """The nearest blocks within ``radius_deg`` of ``nodes``, which are for one ``date`` each if they have that column."""
+    probes = _neighbour_cells(nodes, "grid_lat", "grid_lon", radius_deg)
+    cell = ["_cy", "_cx", *(["date"] if "date" in nodes.columns else [])]
+    st = _blocks(pts, radius_deg, block_deg).select("date", "latitude", "longitude", "v", "n", _cell("latitude", radius_deg).alias("_cy"), _cell("longitude", radius_deg).alias("_cx"))
+    near = st.join(probes, cell).where(
         (F.abs(F.col("latitude") - F.col("grid_lat")) <= F.lit(radius_deg))
         & (F.abs(F.col("longitude") - F.col("grid_lon")) <= F.lit(radius_deg))
     )
-    return near.groupBy("date", "grid_lat", "grid_lon").agg(
-        F.collect_list(F.struct("latitude", "longitude", "v")).alias("_st")
-    )
+    away = _km(F.col("latitude"), F.col("longitude"), F.col("grid_lat"), F.col("grid_lon"))
+    station = F.struct(away.alias("away"), "latitude", "longitude", "v", "n")
+    return near.groupBy("date", "grid_lat", "grid_lon").agg(F.slice(F.sort_array(F.collect_list(station)), 1, NEAREST).alias("_st"))
 
 
 def _solve(
@@ -242,7 +272,7 @@ def _solve(
 
     solved = hoods.select(
         "*",
-        F.size("_st").cast("long").alias("n_stations"),
+        F.aggregate("_st", F.lit(0).cast("long"), lambda n, s: n + s["n"]).alias("n_stations"),
         krige(
             "grid_lat",
             "grid_lon",
@@ -276,17 +306,14 @@ def ordinary_kriging(
     """Kriged ``value`` per date on the grid over ``box``, and the one variogram fitted to all dates.
 
     ``obs`` has ``date, latitude, longitude`` and ``value``; repeated points of
-    a date are averaged first. Each node uses every station within
-    ``radius_deg`` in latitude and longitude; nodes with none get no row.
+    a date are averaged first. Each node uses the nearest stations within
+    ``radius_deg`` in latitude and longitude, or farther away if there are none.
     Rows are ``date, latitude, longitude, value, n_stations, kriging_variance``.
-    A node's neighbourhood is gathered into arrays (its size is bounded by the
-    station density within the radius) and the systems of many nodes are
-    solved per Arrow batch.
     """
     pts = _points(obs, value)
     model = fit_exponential(empirical_semivariogram(pts, radius_deg, bin_km).toPandas())
     grid = _solve(
-        _neighbourhoods(pts, box, step_deg, radius_deg),
+        neighbourhoods(pts, box, step_deg, radius_deg),
         value,
         F.lit(model.nugget),
         F.lit(model.sill),
@@ -312,6 +339,6 @@ def ordinary_kriging_by_date(
     """
     pts = _points(obs, value)
     models = fit_by_date(empirical_semivariogram(pts, radius_deg, bin_km, by=["date"]))
-    hoods = _neighbourhoods(pts, box, step_deg, radius_deg).join(models, "date", "left")
+    hoods = neighbourhoods(pts, box, step_deg, radius_deg).join(models, "date", "left")
     model_cols = ["nugget", "sill", "range_km"]
     return _solve(hoods, value, *[F.col(c) for c in model_cols], keep=model_cols)

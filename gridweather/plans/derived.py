@@ -19,7 +19,7 @@ from gridweather.catalog import REGION_BOX
 from gridweather.functions.values import nan_to_null, present
 from gridweather.functions.weather import in_region, utc_date
 from gridweather.operators.current import current_rows
-from gridweather.operators.kriging import ordinary_kriging, ordinary_kriging_by_date
+from gridweather.operators.kriging import KM_PER_DEG, neighbourhoods, ordinary_kriging, ordinary_kriging_by_date
 from gridweather.operators.rollup import HOURLY_PARAMS, complete_samples
 from gridweather.operators.series import running_sum
 from gridweather.operators.spatial import connected_areas
@@ -203,63 +203,22 @@ def idw_regrid(
 ) -> DataFrame:
     """Inverse-distance-weighted values on a regular grid over the box, per date.
 
-    Stations are bucketed into cells of ``radius_deg``; each grid node looks
-    only at stations of its own and adjacent cells (equi-join, no cross
-    join) and weights those within ``radius_deg`` (equirectangular km) by
-    1/d^power. A station on a node gives its value exactly. Nodes with no
-    station in range get no row.
+    Each node weights the stations that kriging would use by 1/d^power
+    (equirectangular km). A station on a node gives its value exactly.
     """
-    west, south, east, north = box
-    spark = obs.sparkSession
-    n_lat = int(math.floor((north - south) / step_deg)) + 1
-    n_lon = int(math.floor((east - west) / step_deg)) + 1
-    nodes = spark.range(n_lat * n_lon).select(
-        (F.lit(south) + F.floor(F.col("id") / n_lon) * F.lit(step_deg)).alias("grid_lat"),
-        (F.lit(west) + (F.col("id") % n_lon) * F.lit(step_deg)).alias("grid_lon"),
-    )
-    cell = F.lit(radius_deg)
-    offsets = F.array(*[F.struct(F.lit(y).alias("y"), F.lit(x).alias("x")) for y in (-1, 0, 1) for x in (-1, 0, 1)])
-    probes = nodes.select(
-        "grid_lat",
-        "grid_lon",
-        F.explode(offsets).alias("o"),
-    ).select(
-        "grid_lat",
-        "grid_lon",
-        (F.floor(F.col("grid_lat") / cell) + F.col("o.y")).cast("long").alias("_cy"),
-        (F.floor(F.col("grid_lon") / cell) + F.col("o.x")).cast("long").alias("_cx"),
-    )
-    st = obs.select(
-        "date",
-        "latitude",
-        "longitude",
-        F.col(value).alias("v"),
-        F.floor(F.col("latitude") / cell).cast("long").alias("_cy"),
-        F.floor(F.col("longitude") / cell).cast("long").alias("_cx"),
-    )
-    # The probe table has 9 rows per grid node: its size is fixed by the box and
-    # step, not by the data, and checked before it is broadcast.
-    j = st.join(probes, ["_cy", "_cx"])
-    km_lat = (F.col("latitude") - F.col("grid_lat")) * F.lit(111.195)
-    km_lon = (F.col("longitude") - F.col("grid_lon")) * F.lit(111.195) * F.cos(F.radians(F.col("grid_lat")))
-    d = F.sqrt(km_lat * km_lat + km_lon * km_lon)
-    near = j.where(
-        (F.abs(F.col("latitude") - F.col("grid_lat")) <= F.lit(radius_deg))
-        & (F.abs(F.col("longitude") - F.col("grid_lon")) <= F.lit(radius_deg))
-    ).withColumn("d", d)
-    w = F.pow(F.col("d"), F.lit(-power))
-    agg = near.groupBy("date", "grid_lat", "grid_lon").agg(
-        F.sum(w * F.col("v")).alias("wv"),
-        F.sum(w).alias("ws"),
-        F.count(F.lit(1)).alias("n_stations"),
-        F.max(F.when(F.col("d") == 0, F.col("v"))).alias("exact"),
-    )
-    return agg.select(
+    hoods = neighbourhoods(obs.where(F.col(value).isNotNull()).select("date", *POINT, F.col(value).alias("v")), box, step_deg, radius_deg)
+    north = lambda s: (s["latitude"] - F.col("grid_lat")) * KM_PER_DEG
+    east = lambda s: (s["longitude"] - F.col("grid_lon")) * KM_PER_DEG * F.cos(F.radians("grid_lat"))
+    weight = lambda s: s["n"] * F.pow(north(s) * north(s) + east(s) * east(s), F.lit(-power / 2))
+    total = lambda of: F.aggregate("_st", F.lit(0.0), lambda done, s: done + of(s))
+    nearest = F.col("_st")[0]
+    mean = total(lambda s: weight(s) * s["v"]) / total(weight)
+    return hoods.select(
         "date",
         F.col("grid_lat").alias("latitude"),
         F.col("grid_lon").alias("longitude"),
-        F.coalesce(F.col("exact"), F.col("wv") / F.col("ws")).alias(value),
-        "n_stations",
+        F.when(nearest["away"] == 0, nearest["v"]).otherwise(mean).alias(value),
+        F.aggregate("_st", F.lit(0).cast("long"), lambda n, s: n + s["n"]).alias("n_stations"),
     )
 
 

@@ -84,8 +84,10 @@ def test_idw_regrid_matches_brute_force(spark):
             glat, glon = 59.9 + i * 0.25, 24.0 + j * 0.25
             num = den = 0.0
             exact = None
+            # a node without stations within half a degree looks twice as far, and so on
+            radius = next(r for r in (0.5, 1, 2) if any(abs(la - glat) <= r and abs(lo - glon) <= r for _, la, lo, _ in obs))
             for _, la, lo, v in obs:
-                if abs(la - glat) <= 0.5 and abs(lo - glon) <= 0.5:
+                if abs(la - glat) <= radius and abs(lo - glon) <= radius:
                     dist = math.hypot((la - glat) * 111.195, (lo - glon) * 111.195 * math.cos(math.radians(glat)))
                     if dist == 0:
                         exact = v

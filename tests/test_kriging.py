@@ -71,9 +71,7 @@ def test_kriging_matches_brute_force_neighbourhoods(spark):
         for lat0, lon0 in nodes:
             near = [r for r in pts if abs(r[1] - lat0) <= 0.5 and abs(r[2] - lon0) <= 0.5]
             key = (day, round(lat0, 6), round(lon0, 6))
-            if not near:
-                assert key not in got
-                continue
+            assert near, "each node of this test has stations"
             est, var = kriging.solve_node(
                 lat0, lon0, [r[1] for r in near], [r[2] for r in near], [r[3] for r in near], model
             )
@@ -135,3 +133,24 @@ def test_per_date_variograms_follow_each_dates_field(spark):
         )
         assert r.n_stations == len(near)
         assert math.isclose(r.t, est, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_every_node_has_a_value_and_crowds_count_by_block(spark, monkeypatch):
+    """Made-up stations: a crowd in one corner, two far away, and nothing in between."""
+    rng = random.Random(8)
+    day = dt.date(2024, 5, 1)
+    rows = [(day, 60 + rng.random() / 5, 20 + rng.random() / 5, 5.0 + rng.gauss(0, 0.1)) for _ in range(900)] + [(day, 61.49, 21.99, 9.0), (day, 61.4, 21.9, 9.5)]
+    df = spark.createDataFrame(rows, "date date, latitude double, longitude double, t double")
+    wide = (20.0, 60.0, 27.0, 66.0)
+    plain = {(r.latitude, r.longitude): r for r in kriging.ordinary_kriging(df, "t", wide, 0.5, 0.5)[0].collect()}
+    monkeypatch.setattr(kriging, "CROWDED", 100)
+    blocks = {(r.latitude, r.longitude): r for r in kriging.ordinary_kriging(df, "t", wide, 0.5, 0.5)[0].collect()}
+    assert len(plain) == len(blocks) == 13 * 15
+    for node, r in blocks.items():
+        inside = node[0] < 60.3 and node[1] < 20.3
+        assert 4.5 < r.t < 10 and abs(r.t - plain[node].t) < (0.1 if inside else 1.5), "far from stations only the range is sure"
+    bins = {r.bin: r for r in kriging.empirical_semivariogram(df.withColumnRenamed("t", "v"), 0.5, 5.0).collect()}
+    monkeypatch.setattr(kriging, "CROWDED", 1000)
+    exact = {r.bin: r for r in kriging.empirical_semivariogram(df.withColumnRenamed("t", "v"), 0.5, 5.0).collect()}
+    assert sum(r.n_pairs for r in bins.values()) == sum(r.n_pairs for r in exact.values()) == 900 * 899 // 2 + 1
+    assert all(math.isclose(bins[k].semivariance, exact[k].semivariance, rel_tol=0.2) for k in exact if exact[k].n_pairs > 10_000)
