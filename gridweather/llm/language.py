@@ -33,6 +33,8 @@ BUCKETS = 1 << 16
 SCRIPT_SHARE = 0.02
 #: What a change of language between two words costs, in natural logarithms of probability.
 SWITCH_PENALTY = 12.0
+#: Characters times languages that are scored at once; longer texts are scored part by part.
+CELLS = 10_000_000
 
 
 @cache
@@ -77,6 +79,10 @@ class LanguageModel:
 
         A word fits if its trigrams are likelier in its language than by chance; the share of letters in such words counts.
         """
+        if len(texts) > 1 and sum(len(t or "") for t in texts) * len(self.langs) > CELLS:
+            for part in (texts[: len(texts) // 2], texts[len(texts) // 2 :]):
+                yield from self.label(part)
+            return
         script, gram, start, end = _points(texts)
         sizes = np.array([len(t or "") for t in texts], np.int64)
         first = 1 + np.concatenate([[0], np.cumsum(sizes + 1)])
@@ -85,43 +91,65 @@ class LanguageModel:
             for _ in texts:
                 yield start, end, start, 0.0, 0.0
             return
-        total = np.concatenate([np.zeros((1, len(self.langs))), np.cumsum(self.gram[gram] * (script > 0)[:, None], axis=0, dtype=np.float64)])
-        likely = total[end] - total[start]
-        score = likely + self.script[script[start]]
-        label = self._viterbi(score, word)
-        chance = np.exp(np.clip(score - score.max(1, keepdims=True), -50, 0) / np.maximum(1, end - start)[:, None] ** 0.5)
-        sure = chance[np.arange(len(label)), label] / chance.sum(1) * (script[start] > 0)
-        fits = likely[np.arange(len(label)), label] > -np.log(BUCKETS) * (end - start)
+        edges = np.unique(np.searchsorted(start, np.append(np.arange(0, len(gram), max(1, CELLS // len(self.langs))), len(gram))))
+        parts = [slice(a, b) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+        scores = lambda part: self._scores(script, gram, start[part], end[part])
+        if len(parts) == 1:
+            known = scores(parts[0])
+            scores = lambda part: known
+        label = self._best_path([lambda part=part: scores(part)[1] for part in parts], word)
+        sure, fits = np.zeros(len(start)), np.zeros(len(start), bool)
+        for part in parts:
+            likely, score = scores(part)
+            mine, length = (np.arange(len(score)), label[part]), end[part] - start[part]
+            chance = np.exp(np.clip(score - score.max(1, keepdims=True), -50, 0) / np.maximum(1, length)[:, None] ** 0.5)
+            sure[part] = chance[mine] / chance.sum(1) * (script[start[part]] > 0)
+            fits[part] = likely[mine] > -np.log(BUCKETS) * length
         for k, at in enumerate(first[:-1]):
             mine = slice(word[k], word[k + 1])
             length = (end[mine] - start[mine]).astype(float)
             share = lambda x: float((x[mine] * length).sum() / max(1.0, length.sum()))
             yield start[mine] - at, end[mine] - at, label[mine], share(sure), share(fits)
 
-    def _viterbi(self, score: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """The best language of each word; all texts advance together, the longest first."""
+    def _scores(self, script: np.ndarray, gram: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log probability of neighbouring words in each language, without and with what their script says."""
+        own = slice(start[0], end[-1])
+        total = np.concatenate([np.zeros((1, len(self.langs))), np.cumsum(self.gram[gram[own]] * (script[own] > 0)[:, None], axis=0, dtype=np.float64)])
+        likely = total[end - start[0]] - total[start - start[0]]
+        return likely, likely + self.script[script[start]]
+
+    def _best_path(self, parts: list, word: np.ndarray) -> np.ndarray:
+        """The best language of each word; all texts advance together, the longest first.
+
+        ``parts`` give the scores of one part of the words after the other; several parts are all of one text.
+        """
         count = np.diff(word)
         order = np.argsort(-count, kind="stable")
-        begin, count = word[:-1][order], count[order]
-        best = np.zeros((len(order), score.shape[1]))
-        come = np.zeros(score.shape, np.int16)
-        own = np.arange(score.shape[1], dtype=np.int16)
-        last = np.zeros(len(order), np.int64)
-        alive = np.searchsorted(-count, -np.arange(1, count.max(initial=0) + 1), "right")
-        for k, n in enumerate(alive.tolist()):
-            now = best[:n]
-            top = now.argmax(1)
-            moved = now[np.arange(n), top][:, None] - self.switch_penalty
-            come[begin[:n] + k] = np.where(moved > now, top[:, None], own)
-            best[:n] = np.maximum(now, moved) + score[begin[:n] + k]
-        label = np.zeros(len(score), np.int64)
-        last = best.argmax(1)
-        for k in range(len(alive) - 1, -1, -1):
-            n = alive[k]
-            at = begin[:n] + k
-            label[at] = last[:n]
-            last[:n] = come[at, last[:n]]
-        return label
+        best = np.zeros((len(order), len(self.langs)))
+        own = np.arange(len(self.langs), dtype=np.int16 if len(self.langs) > 127 else np.int8)
+        steps = []
+        for part in parts:
+            score = part()
+            begin, size = (word[:-1][order], count[order]) if len(parts) == 1 else (np.zeros(1, np.int64), np.array([len(score)]))
+            come = np.zeros(score.shape, own.dtype)
+            alive = np.searchsorted(-size, -np.arange(1, size.max(initial=0) + 1), "right")
+            for k, n in enumerate(alive.tolist()):
+                now = best[:n]
+                top = now.argmax(1)
+                moved = now[np.arange(n), top][:, None] - self.switch_penalty
+                come[begin[:n] + k] = np.where(moved > now, top[:, None], own)
+                best[:n] = np.maximum(now, moved) + score[begin[:n] + k]
+            steps.append((begin, alive, come))
+        last, labels = best.argmax(1), []
+        for begin, alive, come in reversed(steps):
+            label = np.zeros(len(come), np.int64)
+            for k in range(len(alive) - 1, -1, -1):
+                n = alive[k]
+                at = begin[:n] + k
+                label[at] = last[:n]
+                last[:n] = come[at, last[:n]]
+            labels.append(label)
+        return np.concatenate(labels[::-1])
 
 
 def fit_languages(docs: DataFrame, switch_penalty: float = SWITCH_PENALTY) -> LanguageModel:

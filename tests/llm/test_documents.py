@@ -146,6 +146,17 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert abs(second["start"] - mixed.index(". ")) < 15
 
 
+def test_long_texts_are_scored_part_by_part(spark, monkeypatch):
+    rng = random.Random(12)
+    model = fit_languages(spark.createDataFrame([(k, made_up(rng, LETTERS[lang], 60), lang) for k in range(20) for lang in LETTERS], DOC + ", lang string"))
+    texts = [" ".join(made_up(rng, LETTERS[rng.choice(list(LETTERS))], 30) for _ in range(n)) for n in (40, 1, 0, 3)] + [None, "...", "x" * 5000]
+    label = lambda: [(a.tolist(), b.tolist(), lang.tolist(), round(sure, 9), round(fit, 9)) for a, b, lang, sure, fit in model.label(texts)]
+    whole = label()
+    for cells in (600, 9000):
+        monkeypatch.setattr("gridweather.llm.language.CELLS", cells)
+        assert label() == whole
+
+
 def test_documents_without_a_language_go(spark):
     rng = random.Random(8)
     rows = [(k, made_up(rng, LETTERS["one"], 50), "one", 1.0) for k in range(9)] + [(20, "...", "one", 2.0), (21, None, None, None)]
