@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from gridweather.llm.batches import fresh
 from gridweather.session import ensure_checkpoint_dir
+from gridweather.sinks.tables import stored
 
 #: Places of runs are packed into one number: first line, then number of lines.
 _LINES = 1 << 31
@@ -126,7 +127,8 @@ def remove_repeated_lines(docs: DataFrame, mean_lines: int = 3, long_words: int
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("version"), "text")
     own = ["doc_id", "version"]
     runs = texts.select(*own, F.explode(_runs(split(F.col("text")), mean_lines, long_words)).alias("c")).select(*own, "c.*")
-    often = runs.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    # Stored, and not partitioned by hash any more: so both sides of a join are dealt anew, and a hot hash is split over tasks.
+    often = stored(runs.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "repeated-runs")
     found = runs.join(often, "hash").groupBy(*own).agg(F.collect_set("place").alias("found"))
     digest = lambda lines, p: F.unhex(F.sha2(F.array_join(F.slice(lines, _start(p) + 1, _count(p)), "\n"), 256))
     bodies = (
@@ -135,7 +137,7 @@ def remove_repeated_lines(docs: DataFrame, mean_lines: int = 3, long_words: int
         .select(*own, "c.*")
         .checkpoint()
     )
-    first = bodies.groupBy("body").agg(F.min(F.struct(*own, "place")).alias("first"))
+    first = stored(bodies.groupBy("body").agg(F.min(F.struct(*own, "place")).alias("first")), "first-places")
     copies = bodies.join(first, "body").where(F.struct(*own, "place") != F.col("first"))
     # of a copy that begins within the first one, only what comes after that goes
     end = _start(F.col("place")) + _count(F.col("place"))
