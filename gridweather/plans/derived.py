@@ -37,8 +37,9 @@ def snow_cover_regions(spark: SparkSession, root: str, dlat: float = 0.02, dlon:
         utc_date("timestamp").alias("date"), *POINT, F.col("WaterEquivalentOfSnow").alias("swe")
     )
     labels = connected_areas(snowy.select("date", *POINT), ["date"], dlat, dlon)
-    tagged = snowy.join(labels, ["date", *POINT])
-    areas = tagged.groupBy("date", "label").agg(F.count(F.lit(1)).alias("area_points"), F.sum("swe").alias("area_swe"))
+    tagged = stored(snowy.join(labels, ["date", *POINT]), "snow-points")
+    # Stored too, so that the join below isn't bound to the areas' partitioning: one area can hold most of a date.
+    areas = stored(tagged.groupBy("date", "label").agg(F.count(F.lit(1)).alias("area_points"), F.sum("swe").alias("area_swe")), "snow-areas")
     return tagged.join(areas, ["date", "label"]).select(
         "date",
         *POINT,
