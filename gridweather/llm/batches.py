@@ -14,6 +14,7 @@ def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = 4_000_000) -> Ite
         rows = max(1, int(batch.num_rows * max_bytes / max(batch.nbytes, 1)))
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+            pa.default_memory_pool().release_unused()  # workers live on, so what one step freed would stay with them
 
 
 def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

@@ -91,7 +91,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
     """
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 6_000_000):
+        for batch in slices(batches, 4_000_000):
             flat, at = encode_texts(batch.column("text"), tokenizer)
             row, piece, start, length, ids = [], [], [], [], []
             for k in range(batch.num_rows):

@@ -44,8 +44,8 @@ def spread(ids: np.ndarray, at: np.ndarray, word: np.ndarray) -> tuple[np.ndarra
 
 
 _LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
-#: Words whose ids a worker remembers; then it starts over. They take about 60 MB.
-REMEMBERED = 300_000
+#: Words whose ids a worker remembers; then it starts over. They take about 30 MB.
+REMEMBERED = 150_000
 
 
 class _Encoder:
