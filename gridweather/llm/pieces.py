@@ -26,7 +26,7 @@ from gridweather.llm.batches import slices
 from gridweather.llm.tokens import distinct_words, spread, text_bytes
 
 SPACE = "▁"
-#: Words, and pairs of pieces, that a worker remembers; then it starts over.
+#: Words, and pairs of pieces, that a worker remembers.
 REMEMBERED = 400_000
 
 
@@ -114,7 +114,7 @@ class PieceModel:
         """The ids of each of the distinct ``words`` as 32-bit numbers; only words that the worker doesn't remember are segmented."""
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, words
+            self.known = {w: self.known[w] for w in words if w in self.known}  # words that come again tend to go on doing so
         marked = sorted((w.replace(" ", SPACE), w) for w in new)
         for (_, word), found in zip(marked, self.segment([m for m, _ in marked]), strict=True):
             ids = [i for p in found for i in ([self.ids[p]] if p in self.ids else [self.bytes[b] for b in p.encode()])]

@@ -44,8 +44,8 @@ def spread(ids: np.ndarray, at: np.ndarray, word: np.ndarray) -> tuple[np.ndarra
 
 
 _LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
-#: Words whose ids a worker remembers; then it starts over. They take about 30 MB.
-REMEMBERED = 150_000
+#: Words whose ids a worker remembers; when there are more, those of the latest texts stay. They take about 50 MB.
+REMEMBERED = 250_000
 
 
 class _Encoder:
@@ -81,7 +81,7 @@ class _Encoder:
         """The ids of each of the distinct ``words`` as unsigned 32-bit numbers."""
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, words
+            self.known = {w: self.known[w] for w in words if w in self.known}  # words that come again tend to go on doing so
         for k in range(0, len(new), 1000):  # what encoding returns takes much memory, so a part at a time
             group = new[k : k + 1000]
             got = np.array(self.own.encode_batch_fast([_BETWEEN.join(group)], add_special_tokens=False)[0].ids, np.uint32)
