@@ -27,7 +27,7 @@ SCRIPTS = {
     0x0900: "devanagari", 0x0980: "bengali", 0x0A00: "other", 0x0E00: "thai", 0x0E80: "other", 0x10A0: "georgian", 0x1100: "hangul", 0x1200: "other",
     0x1E00: "latin", 0x1F00: "greek", 0x2000: "other", 0x3040: "kana", 0x3100: "other", 0x3130: "hangul", 0x3190: "other", 0x3400: "han",
     0xA000: "other", 0xAC00: "hangul", 0xD7B0: "other", 0xF900: "han", 0xFB00: "latin", 0xFB07: "other",
-}
+}
 BUCKETS = 1 << 16
 #: A language uses a script if this share of its letters is in it.
 SCRIPT_SHARE = 0.02

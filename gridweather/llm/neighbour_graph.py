@@ -132,7 +132,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, shard
         single(vectors).withColumn("nth", first).where(F.col("nth") <= k + 1)
         .groupBy(*PRINT).agg(F.sort_array(F.collect_list("vec_id")).alias("ids"), F.any_value("embedding").alias("embedding"))
         .withColumn("size", F.size("embedding")).checkpoint()
-    )
+    )
     size = points.count()
     shards = max(-(-size // shard_size), 1)
     spread = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
