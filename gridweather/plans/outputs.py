@@ -50,21 +50,29 @@ def daily_output(
     The hourly side is restricted to the region too: features of points
     outside it could never join a published daily row.
     """
+    return daily_output_of_current(current_rows(daily_obs, as_of), current_rows(hourly_obs.where(in_region()), as_of), rounded)
+
+
+def daily_output_of_current(current_daily: DataFrame, current_hourly: DataFrame, rounded: bool = True) -> DataFrame:
+    """The ``daily`` output of rows that are current already, such as those of a merged table."""
     daily = (
-        current_rows(daily_obs, as_of)
-        .where(in_region())
+        current_daily.where(in_region())
         .where(all_present(DAILY_PARAMS))
         .select("timestamp", "latitude", "longitude", *DAILY_PARAMS)
     )
-    hourly = current_rows(hourly_obs.where(in_region()), as_of)
-    feats = daily_features(hourly, rounded=rounded)
+    feats = daily_features(current_hourly.where(in_region()), rounded=rounded)
     joined = enrich_daily(daily, feats).where(all_present(FEATURE_COLUMNS))
     return joined.withColumn("run_date", utc_date("timestamp")).select(*DAILY_OUTPUT_COLUMNS)
 
 
 def product_output(obs: DataFrame, p: Product, as_of: str | Column | None = None) -> DataFrame:
     """Current rows of a product inside the region with every parameter present, plus run_date."""
-    cur = current_rows(obs.where(in_region()), as_of).where(all_present(p.params))
+    return product_output_of_current(current_rows(obs.where(in_region()), as_of), p)
+
+
+def product_output_of_current(current: DataFrame, p: Product) -> DataFrame:
+    """The output of a product from rows that are current already, such as those of a merged table."""
+    cur = current.where(in_region()).where(all_present(p.params))
     return cur.select("timestamp", "latitude", "longitude", *p.params, utc_date("timestamp").alias("run_date"))
 
 
