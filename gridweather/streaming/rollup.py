@@ -29,11 +29,8 @@ def start_daily_rollup(stream: DataFrame, target: str, checkpoint: str) -> Strea
 
     def update(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        samples = batch.select(*obs_schema(PRODUCTS["hourly"]).names, utc_date("timestamp").alias("date")).persist()
-        try:
-            dates = merge_into(samples, f"{target}/samples", "date")
-        finally:
-            samples.unpersist()
+        samples = batch.select(*obs_schema(PRODUCTS["hourly"]).names, utc_date("timestamp").alias("date"))
+        dates = merge_into(samples, f"{target}/samples", "date")
         current = read_merged(spark, f"{target}/samples", SAMPLES_SCHEMA, "date", dates)
         put_partitions(daily_features(current), f"{target}/features", "date", dates)
 

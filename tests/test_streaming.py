@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridweather.catalog import PRODUCTS, obs_schema
 from gridweather.operators.current import current_rows
 from gridweather.operators.rollup import daily_features
+from gridweather.plans.outputs import product_output, product_output_of_current
 from gridweather.plans.publish import DAILY_CSV_SCHEMA
 from gridweather.sinks.csv import read_partitioned_csv
 from gridweather.sources.tables import read_product
@@ -157,3 +158,26 @@ def test_equal_landing_times_in_two_batches(spark):
             late += [r["obs_id"] for r in monitor.too_late(batch, carried).collect()]
             carried = monitor._carry_on(batch, carried)
         assert late == [3]
+
+
+def test_batches_are_merged_without_caching_them(spark, monkeypatch):
+    """Made-up rows: only the column that tells a batch's dates is read twice, so no copy of the batch is kept."""
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _landing(spark, f"{work}/hourly", "hourly", [(1, 5, (0.0, 80.0, 3.0, 10.0), 1), (1, 5, (0.0, 80.0, 3.0, 10.0), 1)])
+    _landing(spark, f"{work}/daily", "daily", [(1, 0, (5.0, 1.0, 9.0, 0.0, 4.0, 12.0, 0.3), 1)])
+    daily, hourly = (landing_stream(spark, f"{work}/{n}", obs_schema(PRODUCTS[n])) for n in ("daily", "hourly"))
+
+    def persist(*_):
+        raise AssertionError("a batch was cached")
+
+    monkeypatch.setattr(type(daily), "persist", persist)
+    run_available(rollup.start_daily_rollup(hourly, f"{work}/features", f"{work}/ck-rollup"))
+    run_available(publish.start_daily_publication(daily, hourly, f"{work}/current", f"{work}/out", f"{work}/ck-daily"))
+    assert rollup.daily_rollup_table(spark, f"{work}/features").count() == 1
+
+
+def test_merged_rows_are_published_as_they_are(spark, root):
+    synop = read_product(spark, root, "synop")
+    got = product_output_of_current(current_rows(synop).localCheckpoint(), PRODUCTS["synop"])
+    assert _same(got, product_output(synop, PRODUCTS["synop"]))
+    assert "Aggregate" not in got._jdf.queryExecution().executedPlan().toString()
