@@ -24,7 +24,8 @@ from gridweather.streaming.common import epoch_path, last_state, read_epochs, wr
 
 #: Of all rows so far: the last landed_at, the latest sample time, and the latest one that landed before that.
 STATE_SCHEMA = T.StructType([T.StructField(c, T.TimestampNTZType()) for c in ("last_landed", "max_ts", "max_before")])
-REPORT_COLUMNS = ("obs_id", "timestamp", "latitude", "longitude", "run_date", "landed_at", "watermark")
+ROW_COLUMNS = ("obs_id", "timestamp", "latitude", "longitude", "run_date", "landed_at")
+REPORT_COLUMNS = (*ROW_COLUMNS, "watermark")
 
 
 def too_late(batch: DataFrame, carried: tuple | None, delay: str = "72 hours") -> DataFrame:
@@ -34,7 +35,7 @@ def too_late(batch: DataFrame, carried: tuple | None, delay: str = "72 hours") -
     only samples that landed before it, so rows that share a landed_at get the
     same watermark whether or not they come in one batch.
     """
-    rows = batch.select("obs_id", "timestamp", "latitude", "longitude", "run_date", "landed_at").dropDuplicates()
+    rows = batch.select(*ROW_COLUMNS).dropDuplicates()
     rows = rows.withColumn("_day", F.to_date("landed_at")).withColumn("_second", F.floor(epoch_micros("landed_at") / F.lit(MICROS_PER_SECOND)))
     levels = [["_day"], ["_day", "_second"], ["_day", "_second", "landed_at"]]
     j = rows
@@ -65,7 +66,7 @@ def start_late_row_monitor(stream: DataFrame, report: str, state: str, checkpoin
         spark = batch.sparkSession
         last = last_state(spark, state, STATE_SCHEMA, epoch_id)
         prev = tuple(last[c] for c in STATE_SCHEMA.names) if last else None
-        batch = batch.persist()
+        batch = batch.select(*ROW_COLUMNS).persist()
         try:
             write_epoch(too_late(batch, prev, delay), report, epoch_id)
             spark.createDataFrame([_carry_on(batch, prev)], STATE_SCHEMA).write.mode("overwrite").parquet(epoch_path(state, epoch_id))
