@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridweather.catalog import PRODUCTS, obs_schema
 from gridweather.functions.weather import utc_date
-from gridweather.plans.outputs import daily_output_of_current, product_output
+from gridweather.plans.outputs import daily_output_of_current, product_output_of_current
 from gridweather.sinks.csv import clear_partitions, write_partitioned_csv
 from gridweather.sinks.tables import merge_into, partition_values, read_merged, stored
 from gridweather.streaming.common import last_state, write_epoch
@@ -44,12 +44,8 @@ def start_three_hour_output(stream: DataFrame, current: str, out_dir: str, check
     """
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            dates = _merge(batch, current, "synop")
-        finally:
-            batch.unpersist()
-        out = stored(product_output(_current(batch.sparkSession, current, "synop", dates), PRODUCTS["synop"]), "output-3h")
+        dates = _merge(batch, current, "synop")
+        out = stored(product_output_of_current(_current(batch.sparkSession, current, "synop", dates), PRODUCTS["synop"]), "output-3h")
         write_partitioned_csv(out, out_dir)
         clear_partitions(out, out_dir, "run_date", sorted(set(dates) - set(partition_values(out, "run_date"))))
 
