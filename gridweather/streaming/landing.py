@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,19 +29,22 @@ def start_response_landing(
 ) -> StreamingQuery:
     """Decode each micro-batch of responses; quarantine rejects, upsert decoded rows.
 
+    Bodies are parsed once; both outputs are made from the parsed form.
     The catalog is a small static DataFrame broadcast into every batch.
     Within a batch the latest fetch per sample wins; across batches the
     merge-on-read of :func:`landed_table` applies the same rule.
     """
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
+        # values of other products aren't needed, so their steps aren't kept
+        steps = F.when(F.col("product") == product, F.col("steps"))
+        parsed = decode.parsed_responses(batch, catalog).withColumn("steps", steps).persist()
         try:
-            write_epoch(decode.quarantined(batch, catalog), quarantine, epoch_id)
-            rows = decode.decode_product(batch, catalog, product)
+            write_epoch(parsed.where(F.col("reason").isNotNull()).select(*batch.columns, "reason"), quarantine, epoch_id)
+            rows = decode.product_rows(parsed, product)
             write_epoch(latest_by_key(rows, order=("fetched_at", "response_id")), target, epoch_id)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     return (
         stream.writeStream.foreachBatch(process)

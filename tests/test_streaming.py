@@ -7,15 +7,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gridweather.catalog import PRODUCTS, obs_schema
+from gridweather.catalog import PRODUCTS, catalog_frame, obs_schema
+from gridweather.operators import decode
 from gridweather.operators.current import current_rows
 from gridweather.operators.rollup import daily_features
 from gridweather.plans.outputs import product_output, product_output_of_current
 from gridweather.plans.publish import DAILY_CSV_SCHEMA
 from gridweather.sinks.csv import read_partitioned_csv
-from gridweather.sources.tables import read_product
-from gridweather.streaming import current, monitor, publish, rollup
-from gridweather.streaming.common import landing_stream, run_available
+from gridweather.sources.tables import read_product, read_responses
+from gridweather.streaming import current, landing, monitor, publish, rollup
+from gridweather.streaming.common import landing_stream, read_epochs, run_available
 
 SCHEMA = obs_schema(PRODUCTS["hourly"])
 
@@ -181,3 +182,17 @@ def test_merged_rows_are_published_as_they_are(spark, root):
     got = product_output_of_current(current_rows(synop).localCheckpoint(), PRODUCTS["synop"])
     assert _same(got, product_output(synop, PRODUCTS["synop"]))
     assert "Aggregate" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_responses_are_parsed_once_and_land_whole(spark, root, monkeypatch):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    responses, catalog = read_responses(spark, root), catalog_frame(spark)
+    rejected, landed = decode.quarantined(responses, catalog), decode.land_product(responses, catalog, "hourly")
+    responses.coalesce(1).write.parquet(f"{work}/in")
+    parse, parsed = decode.parse_steps, []
+    monkeypatch.setattr(decode, "parse_steps", lambda df, *body: parsed.append(df) or parse(df, *body))
+    stream = landing_stream(spark, f"{work}/in", responses.schema)
+    run_available(landing.start_response_landing(stream, catalog, f"{work}/hourly", f"{work}/bad", f"{work}/ck"))
+    assert len(parsed) == 1, "bodies are most of the work"
+    for got, want in ((landing.landed_table(spark, f"{work}/hourly"), landed), (read_epochs(spark, f"{work}/bad", rejected.schema).drop("epoch"), rejected)):
+        assert want.count() and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
