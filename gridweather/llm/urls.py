@@ -9,13 +9,14 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridweather.llm.batches import fresh
+from gridweather.session import scratch_dir
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -62,6 +63,10 @@ def fit_url_model(labelled: DataFrame, buckets: int = 1 << 14, penalty: float =
     rows = labelled.where("blocked is not null").select(character_grams(*host_and_path(F.col("url"))).alias("grams"), F.col("blocked").cast("double").alias("blocked"))
     hashed = HashingTF(numFeatures=buckets, binary=True, inputCol="grams", outputCol="features")
     fitted = LogisticRegression(labelCol="blocked", regParam=penalty).fit(hashed.transform(rows))
+    # a fitted model holds on to its session, which can't be sent to tasks once it has observed metrics; a loaded one doesn't
+    path = scratch_dir(labelled.sparkSession, "url-model")
+    fitted.save(path)
+    fitted = LogisticRegressionModel.load(path)
     return PipelineModel([hashed, fitted.setProbabilityCol("chance").setRawPredictionCol("").setPredictionCol("")])
 
 
