@@ -161,6 +161,30 @@ def test_equal_landing_times_in_two_batches(spark):
         assert late == [3]
 
 
+def test_late_rows_with_nulls_and_repeats(spark):
+    """Made-up rows: whole repeats count once, rows without a landing time count as landed before all others."""
+    minute = lambda m: dt.datetime(2024, 5, 20, 23, 58) + dt.timedelta(minutes=m)
+    row = lambda i, t, at: (i, t, 60.0, 25.0, 0.0, None, 3.0, 10.0, DAY.date(), at)
+    day = lambda d: DAY + dt.timedelta(days=d)
+    rows = [row(i, day(i * 7 % 11), minute(i // 3)) for i in range(40)] + [row(40, day(4), None), row(41, None, minute(5)), row(42, day(0), minute(0))]
+    for carried in (None, (minute(0), day(9), day(5))):
+        want = []
+        for r in rows:
+            earlier = [q[1] for q in rows if q[1] and r[-1] and (q[-1] is None or q[-1] < r[-1])]
+            if carried and r[-1]:
+                earlier.append(carried[1] if r[-1] > carried[0] else carried[2])
+            if r[1] and earlier and r[1] < max(earlier) - dt.timedelta(hours=72):
+                want.append((r[0], max(earlier) - dt.timedelta(hours=72)))
+        got = monitor.too_late(spark.createDataFrame(rows + rows[10:], SCHEMA), carried)
+        assert sorted((r["obs_id"], r["watermark"]) for r in got.collect()) == sorted(want)
+
+
+def test_late_rows_are_found_without_shuffling_the_batch(spark):
+    batch = spark.createDataFrame([(1, DAY, 60.0, 25.0, 0.0, 80.0, 3.0, 10.0, DAY.date(), DAY)], SCHEMA)
+    plan = monitor.too_late(batch, None)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_batches_are_merged_without_caching_them(spark, monkeypatch):
     """Made-up rows: only the column that tells a batch's dates is read twice, so no copy of the batch is kept."""
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
