@@ -133,6 +133,7 @@ def merge_into(
     partition_col: str,
     key: Sequence[str] = SAMPLE_KEY,
     order: Sequence[str] = ("landed_at", "obs_id"),
+    touched: list | None = None,
 ) -> list:
     """Merge a batch into the table at ``path`` and return the partitions that it touched.
 
@@ -140,10 +141,11 @@ def merge_into(
     batch touches are read and written, and their other rows stay: a run that also
     brings the next day's midnight keeps that day's samples. A failed merge can be
     run again, and a batch merged twice changes nothing. ``partition_col`` has to
-    follow from the key, such as the date of its timestamp.
+    follow from the key, such as the date of its timestamp. A caller that knows the
+    partitions gives them as ``touched``, so the batch isn't read to find them.
     """
     spark = batch.sparkSession
-    touched = partition_values(batch, partition_col)
+    touched = partition_values(batch, partition_col) if touched is None else touched
     merges, copies = _current_copies(spark, path, batch.schema[partition_col].dataType)
     held = _read_copies(spark, path, batch.schema, partition_col, touched, copies)
     _put(latest_by_key(held.unionByName(batch), key, order), path, partition_col, touched, merges, copies)

@@ -13,6 +13,7 @@ from gridweather.operators.current import current_rows
 from gridweather.operators.rollup import daily_features
 from gridweather.plans.outputs import product_output, product_output_of_current
 from gridweather.plans.publish import DAILY_CSV_SCHEMA
+from gridweather.sinks import tables
 from gridweather.sinks.csv import read_partitioned_csv
 from gridweather.sources.tables import read_product, read_responses
 from gridweather.streaming import current, landing, monitor, publish, rollup
@@ -201,6 +202,23 @@ def test_batches_are_merged_without_caching_them(spark, monkeypatch):
     assert rollup.daily_rollup_table(spark, f"{work}/features").count() == 1
 
 
+def test_rows_outside_the_region_close_dates_but_are_not_kept(spark, monkeypatch):
+    """Made-up rows, one landed twice; the dates of both products are found at once."""
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    hourly = [(i, DAY + dt.timedelta(days=d), lat, 25.0, 0.0, 80.0, 3.0, 10.0, DAY.date(), DAY) for i, d, lat in ((1, 0, 60.0), (1, 0, 60.0), (2, 1, 50.0))]
+    spark.createDataFrame(hourly, SCHEMA).write.parquet(f"{work}/hourly")
+    _landing(spark, f"{work}/daily", "daily", [(1, 0, (5.0, 1.0, 9.0, 0.0, 4.0, 12.0, 0.3), 1)])
+    streams = [landing_stream(spark, f"{work}/{n}", obs_schema(PRODUCTS[n]), None) for n in ("daily", "hourly")]
+
+    def search(*_):
+        raise AssertionError("a batch was read for the dates of one product")
+
+    monkeypatch.setattr(tables, "partition_values", search)
+    run_available(publish.start_daily_publication(*streams, f"{work}/current", f"{work}/out", f"{work}/ck"))
+    assert [r["run_date"] for r in read_partitioned_csv(spark, f"{work}/out", DAILY_CSV_SCHEMA).collect()] == [DAY.date()]
+    assert [r["obs_id"] for r in spark.read.parquet(f"{work}/current/hourly").collect()] == [1]
+
+
 def test_merged_rows_are_published_as_they_are(spark, root):
     synop = read_product(spark, root, "synop")
     got = product_output_of_current(current_rows(synop).localCheckpoint(), PRODUCTS["synop"])
